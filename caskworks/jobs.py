@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from caskworks.plans import reports, summary
-from caskworks.sources.tables import read_named_tables, read_table, shared_work_dir
+from caskworks.sources.tables import read_named_tables, read_table, shared_work_dir, write_table
 
 LINES = "invoice_lines"
 
@@ -170,3 +170,323 @@ def popular_categories(spark: SparkSession, folder: str) -> DataFrame:
 def lowest_vendors(spark: SparkSession, folder: str) -> DataFrame:
     """Ten vendors contributing least to sales."""
     return reports.lowest_vendors(_summary(spark, folder))
+
+
+# Data quality -------------------------------------------------------------------------
+
+
+def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    frames = read_named_tables(spark, folder, names)
+    return [frames[n] for n in names]
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values of each invoice line column."""
+    from caskworks.plans.quality import column_profile as profile
+
+    return profile(_lines(spark, folder))
+
+
+def distinct_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the deduplicated lines table, then report first load and copies per line id."""
+    from caskworks.plans import quality
+
+    name = f"distinct_lines_{uuid.uuid4().hex[:12]}"
+    deduped = quality.first_arrivals(_lines(spark, folder))
+    stored = write_table(deduped, name, location=_run_dir(spark, name))
+    return quality.distinct_invoice_lines(stored)
+
+
+def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Split lines into a clean and a quarantine folder in one pass; return the verdicts."""
+    from caskworks.plans import quality
+
+    target = _run_dir(spark, "validated_lines")
+    checked = quality.validate_lines(_lines(spark, folder))
+    checked.write.partitionBy("is_valid").parquet(target)
+    return quality.validation_verdicts(spark.read.parquet(target))
+
+
+def lines_missing_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import lines_missing_catalog as missing
+
+    return missing(*_tables(spark, folder, LINES, "product_catalog"))
+
+
+def lines_missing_store(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import lines_missing_store as missing
+
+    return missing(*_tables(spark, folder, LINES, "store_directory"))
+
+
+def store_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import store_name_variants as variants
+
+    return variants(_lines(spark, folder))
+
+
+def category_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import category_name_variants as variants
+
+    return variants(_lines(spark, folder))
+
+
+def summary_diff(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import summary_diff as diff
+
+    return diff(_lines(spark, folder))
+
+
+def unit_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import unit_price_mismatch as mismatch
+
+    return mismatch(_lines(spark, folder))
+
+
+def below_cost_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import below_cost_lines as below
+
+    return below(_lines(spark, folder))
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import late_arrivals as late
+
+    return late(_lines(spark, folder))
+
+
+def price_versions_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    from caskworks.plans.quality import price_versions_per_item as versions
+
+    return versions(_lines(spark, folder))
+
+
+def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Classify export records; malformed records' lines go to a quarantine folder."""
+    from caskworks.sources.csvrecords import csv_quarantine as quarantine
+
+    lines = read_named_tables(spark, folder, ["extract_files"])["extract_files"]
+    return quarantine(lines, _run_dir(spark, "csv_quarantine"))
+
+
+# Sales reporting ---------------------------------------------------------------------
+
+
+# Reporting, rankings and approximate analytics -------------------------------------
+
+
+def invoice_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, signed sales and bottles per invoice."""
+    from caskworks.plans import sales
+
+    return sales.invoice_totals(_lines(spark, folder))
+
+
+def liters_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Litres and gallons per county and year."""
+    from caskworks.plans import sales
+
+    return sales.liters_by_county(_lines(spark, folder))
+
+
+def returns_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines, bottles and dollars per store."""
+    from caskworks.plans import sales
+
+    return sales.returns_by_store(_lines(spark, folder))
+
+
+def canonical_store_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per store under its directory name."""
+    from caskworks.plans import sales
+
+    return sales.canonical_store_summary(*_tables(spark, folder, LINES, "store_directory"))
+
+
+def county_sales_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per cleaned county name."""
+    from caskworks.plans import sales
+
+    return sales.county_sales_normalized(_lines(spark, folder))
+
+
+def store_activity_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last sale, active days and lines per store."""
+    from caskworks.plans import sales
+
+    return sales.store_activity_span(_lines(spark, folder))
+
+
+def dormant_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Active stores idle for the last 90 days of data."""
+    from caskworks.plans import sales
+
+    return sales.dormant_stores(*_tables(spark, folder, LINES, "store_directory"))
+
+
+def bottle_size_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per bottle size and its share."""
+    from caskworks.plans import sales
+
+    return sales.bottle_size_mix(_lines(spark, folder))
+
+
+def basket_size_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices, lines per invoice and invoice amount per store."""
+    from caskworks.plans import sales
+
+    return sales.basket_size_by_store(_lines(spark, folder))
+
+
+def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, sales, bottles and litres per store and day."""
+    from caskworks.plans import sales
+
+    return sales.daily_store_sales(_lines(spark, folder))
+
+
+def monthly_store_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly store sales with month-over-month growth."""
+    from caskworks.plans import sales
+
+    return sales.monthly_store_trend(_lines(spark, folder))
+
+
+def weekly_sales_yoy(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly sales against the same ISO week a year earlier."""
+    from caskworks.plans import sales
+
+    return sales.weekly_sales_yoy(_lines(spark, folder))
+
+
+def cumulative_sales_ytd(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-to-date sales per store and day."""
+    from caskworks.plans import sales
+
+    return sales.cumulative_sales_ytd(_lines(spark, folder))
+
+
+def rollup_county_city_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales subtotals by county, city and store."""
+    from caskworks.plans import sales
+
+    return sales.rollup_county_city_store(_lines(spark, folder))
+
+
+def pivot_category_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales per category group, pivoted."""
+    from caskworks.plans import sales
+
+    return sales.pivot_category_by_year(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def category_share_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Category group shares of county sales."""
+    from caskworks.plans import sales
+
+    return sales.category_share_by_county(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def vendor_share_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor shares of category sales."""
+    from caskworks.plans import sales
+
+    return sales.vendor_share_by_category(_lines(spark, folder))
+
+
+def vendor_rank_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten vendors of each year."""
+    from caskworks.plans import sales
+
+    return sales.vendor_rank_by_year(_lines(spark, folder))
+
+
+def markup_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-to-cost ratios per category name."""
+    from caskworks.plans import sales
+
+    return sales.markup_by_category(_lines(spark, folder))
+
+
+def sales_spike_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Store days far above the store's previous 28 days."""
+    from caskworks.plans import sales
+
+    return sales.sales_spike_days(_lines(spark, folder))
+
+
+def top_items_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Five best-selling items of each store."""
+    from caskworks.plans import rankings
+
+    return rankings.top_items_per_store(_lines(spark, folder))
+
+
+def pareto_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items making up the first 80 percent of sales."""
+    from caskworks.plans import rankings
+
+    return rankings.pareto_items(_lines(spark, folder))
+
+
+def abc_item_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """A, B or C class of every item."""
+    from caskworks.plans import rankings
+
+    return rankings.abc_item_classes(_lines(spark, folder))
+
+
+def store_sales_ntile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales quartile of every store."""
+    from caskworks.plans import rankings
+
+    return rankings.store_sales_ntile(_lines(spark, folder))
+
+
+def approx_distinct_items_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct items per store."""
+    from caskworks.plans import approx
+
+    return approx.approx_distinct_items_per_store(_lines(spark, folder))
+
+
+def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate amount percentiles per category code."""
+    from caskworks.plans import approx
+
+    return approx.approx_amount_quantiles(_lines(spark, folder))
+
+
+def approx_top_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Items on at least one percent of lines."""
+    from caskworks.plans import approx
+
+    return approx.approx_top_items(_lines(spark, folder))
+
+
+def approx_median_invoice_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median invoice amount per store."""
+    from caskworks.plans import approx
+
+    return approx.approx_median_invoice_by_store(_lines(spark, folder))
+
+
+def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """One percent of each store's lines."""
+    from caskworks.plans import approx
+
+    return approx.stratified_line_sample(_lines(spark, folder))
+
+
+def catalog_current_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog version of each item in force on 2024-12-31."""
+    from caskworks.plans import catalog
+
+    return catalog.catalog_current_version(*_tables(spark, folder, "product_catalog"), as_of="2024-12-31")
+
+
+def price_asof_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines matched to the catalog version in force on their sale date."""
+    from caskworks.plans import catalog
+
+    return catalog.price_asof_catalog(*_tables(spark, folder, LINES, "product_catalog"))
