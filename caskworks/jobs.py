@@ -204,7 +204,8 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
     target = _run_dir(spark, "validated_lines")
     checked = quality.validate_lines(_lines(spark, folder))
     checked.write.partitionBy("is_valid").parquet(target)
-    return quality.validation_verdicts(spark.read.parquet(target))
+    stored = spark.read.parquet(target)
+    return quality.validation_verdicts(stored.withColumn("is_valid", stored["is_valid"].cast("boolean")))
 
 
 def lines_missing_catalog(spark: SparkSession, folder: str) -> DataFrame:
