@@ -491,3 +491,24 @@ def price_asof_catalog(spark: SparkSession, folder: str) -> DataFrame:
     from caskworks.plans import catalog
 
     return catalog.price_asof_catalog(*_tables(spark, folder, LINES, "product_catalog"))
+
+
+def item_pair_support(spark: SparkSession, folder: str) -> DataFrame:
+    """Item pairs on at least 20 invoices, with support, confidence and lift."""
+    from caskworks.plans import basket
+
+    return basket.item_pair_support(_lines(spark, folder), min_invoices=20)
+
+
+def price_demand_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-log price elasticity per category group."""
+    from caskworks.plans import demand
+
+    return demand.price_demand_regression(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def write_partitioned_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched lines written by sale year and month; rows per written month."""
+    from caskworks.plans import layout
+
+    return layout.write_partitioned_lines(_lines(spark, folder), _run_dir(spark, "partitioned_lines"))
