@@ -512,3 +512,45 @@ def write_partitioned_lines(spark: SparkSession, folder: str) -> DataFrame:
     from caskworks.plans import layout
 
     return layout.write_partitioned_lines(_lines(spark, folder), _run_dir(spark, "partitioned_lines"))
+
+
+# Models ------------------------------------------------------------------------------------
+
+
+def store_closure_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of closure for test-set stores; the test AUC is logged."""
+    import logging
+
+    from caskworks.plans import models
+
+    scored, auc = models.store_closure_classifier(*_tables(spark, folder, LINES, "store_directory"))
+    logging.getLogger("caskworks").info("store closure classifier test AUC: %s", auc)
+    return scored
+
+
+def store_kmeans_by_category_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """K-means cluster of every store by category-group sales shares."""
+    from caskworks.plans import models
+
+    return models.store_kmeans_by_category_mix(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def store_similarity(spark: SparkSession, folder: str) -> DataFrame:
+    """Three most similar stores of each store by sales mix."""
+    from caskworks.plans import models
+
+    return models.store_similarity(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def weekly_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight weeks of projected sales per store."""
+    from caskworks.plans import models
+
+    return models.weekly_sales_forecast(_lines(spark, folder))
+
+
+def item_store_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unstocked items suggested to each store."""
+    from caskworks.plans import models
+
+    return models.item_store_recommendations(_lines(spark, folder))
