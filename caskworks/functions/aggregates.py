@@ -1,11 +1,16 @@
 """Aggregate expressions for money and quantities.
 
 Double sums depend on the order of addition, which differs with partitioning. Money is
-therefore accumulated exactly: each value is cast to a decimal that holds cents and
-half cents with room to spare, summed, rounded to cents half away from zero and
-returned as double. NaN, infinite and out-of-range values fail the cast and are
-skipped like NULL. Summing decimals of precision up to 18 stays on Spark's long-backed
-fast path, so the exact sum costs little more than a double sum.
+therefore accumulated exactly, to the micro-dollar: each value is split into whole
+dollars and micro-dollars, both summed as 64-bit integers (fixed-width aggregation
+buffers that stay inside generated code, unlike wide decimal buffers), and the two
+sums are combined into a decimal once per group, then rounded to cents half away
+from zero and returned as double. NaN, infinite and values of 1e12 or more in
+magnitude are skipped like NULL.
+
+Below 1e9 the split is exact in double arithmetic (the value differs from its
+shortest decimal form by far less than half a micro-dollar); larger values take an
+exact decimal path.
 """
 
 from __future__ import annotations
@@ -14,8 +19,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Accumulator type for money: six decimal places, values below 1e22.
+# Exact decimal form of a money value: six decimal places, values below 1e22.
 MONEY_ACCUMULATOR = T.DecimalType(28, 6)
+# Per-line money values are split into whole dollars and micro-dollars.
+MICROS = 1_000_000
+_LINE_LIMIT = 1e12
+_FAST_LIMIT = 1e9
+_RESULT = T.DecimalType(38, 6)
 
 
 def _col(c: Column | str) -> Column:
@@ -27,9 +37,27 @@ def exact_value(value: Column | str) -> Column:
     return _col(value).try_cast(MONEY_ACCUMULATOR)
 
 
+def _dollars_and_micros(value: Column | str) -> tuple[Column, Column]:
+    v = _col(value).cast(T.DoubleType())
+    valid = ~F.isnan(v) & (F.abs(v) < _LINE_LIMIT)
+    fast = F.abs(v) < _FAST_LIMIT
+    whole_fast = F.floor(v)
+    micros_fast = F.floor((v - whole_fast) * MICROS + 0.5)
+    d = v.try_cast(T.DecimalType(18, 6))
+    whole_slow = F.floor(d)
+    micros_slow = (d - whole_slow) * MICROS
+    whole = F.when(valid, F.when(fast, whole_fast).otherwise(whole_slow)).cast(T.LongType())
+    micros = F.when(valid, F.when(fast, micros_fast).otherwise(micros_slow)).cast(T.LongType())
+    return whole, micros
+
+
 def exact_sum(value: Column | str) -> Column:
-    """Exact decimal sum, skipping NULL, NaN and infinite values; NULL when none remain."""
-    return F.sum(exact_value(value))
+    """Exact sum of a double money column as ``decimal(38,6)``; NULL when nothing is left.
+
+    Skips NULL, NaN, infinite and out-of-range values. Usable inside ``agg``.
+    """
+    whole, micros = _dollars_and_micros(value)
+    return F.sum(whole).cast(_RESULT) + F.sum(micros).cast(_RESULT) / F.lit(MICROS).cast(T.DecimalType(7, 0))
 
 
 def to_cents(value: Column | str, scale: int = 2) -> Column:
