@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskworks.functions.aggregates import exact_sum, exact_value, money_total, to_cents
+from caskworks.functions.aggregates import exact_sum, money_total, to_cents
 from caskworks.functions.casts import lenient_int
 from caskworks.functions.measures import invoice_number
 
@@ -126,7 +126,7 @@ def bottle_size_mix(lines: DataFrame) -> DataFrame:
         F.sum("bottles_sold").cast("bigint").alias("total_bottles_sold"),
         _zero_if_null(exact_sum("sale_dollars")).alias("_s"),
     )
-    grand = lines.agg(exact_sum("sale_dollars")).scalar()
+    grand = per_size.agg(F.sum("_s")).scalar()
     return per_size.select(
         "bottle_volume_ml",
         "line_count",

@@ -11,7 +11,6 @@ and the grouping is one partial-plus-final hash aggregate with a single exchange
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import money_total, quantity_sum
 from caskworks.functions.measures import item_label, line_cost, line_margin, magnitude, magnitude_int
