@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caskworks.sources.tables import ensure_checkpoint_dir
+
 
 def running_total(
     df: DataFrame,
@@ -28,6 +30,7 @@ def running_total(
     deterministic. ``partitions`` defaults to the session's shuffle partitions.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
     ranged = (

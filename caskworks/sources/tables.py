@@ -30,6 +30,14 @@ def shared_work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write under the session's ``spark.checkpoint.dir``."""
+    root = shared_work_dir(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def read_table(
     spark: SparkSession,
     name: str | None = None,
