@@ -1,4 +1,4 @@
-"""Each job with a reference SQL file returns the same rows as DuckDB running that SQL."""
+"""Each job that has a DuckDB SQL file returns the same rows as DuckDB running that SQL."""
 
 import math
 from pathlib import Path
@@ -37,7 +37,7 @@ def duck(small):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, small, duck, name):
+def test_matches_duckdb_sql(spark, small, duck, name):
     df = getattr(jobs, name)(spark, small)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     res = duck.execute((SQL_DIR / f"{name}.sql").read_text())
