@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import exact_sum
+from caskworks.sources.tables import ensure_checkpoint_dir
 
 UNKNOWN_GROUP = "(none)"
 
@@ -216,9 +217,12 @@ def weekly_sales_forecast(lines: DataFrame, horizon: int = 8, history_weeks: int
 def item_store_recommendations(lines: DataFrame, k: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
     """Ten items per store that it has not bought, ranked by an implicit-feedback ALS model.
 
-    Preference is the log of a store's line count for an item. The model recommends
-    ``k`` plus the largest number of items any store already stocks, which guarantees
-    at least ``k`` unstocked items per store before the stocked ones are removed.
+    Preference is the log of a store's line count for an item. Each store needs its
+    ``k`` best items among those it does not stock, so the model is asked for ``k + m``
+    items per store; stores whose list still holds fewer than ``k`` new items are asked
+    again with ``m`` four times larger, until every store is served or the list covers
+    the whole catalogue. Most stores finish in the first round, so no store is scored
+    against every item unless it stocks nearly all of them.
     """
     stocked = lines.groupBy("store_number", "item_number").agg(F.count(F.lit(1)).alias("n"))
     ratings = stocked.select(
@@ -226,17 +230,35 @@ def item_store_recommendations(lines: DataFrame, k: int = 10, rank: int = 16, se
         F.col("item_number").cast("int").alias("item"),
         F.log1p(F.col("n").cast("double")).alias("rating"),
     )
-    most = stocked.groupBy("store_number").count().agg(F.max("count")).first()[0] or 0
     als = ALS(rank=rank, implicitPrefs=True, userCol="store", itemCol="item", ratingCol="rating", seed=seed,
               maxIter=10, regParam=0.05, coldStartStrategy="drop")
+    ensure_checkpoint_dir(lines.sparkSession)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k + int(most)).select("store", F.posexplode("recommendations").alias("pos", "r"))
-    recs = recs.select(
-        F.col("store").cast("bigint").alias("store_number"),
-        F.col("r.item").cast("bigint").alias("item_number"),
-        F.col("r.rating").alias("score"),
-    )
-    fresh = recs.join(stocked.select("store_number", "item_number"), ["store_number", "item_number"], "left_anti")
+    n_items = model.itemFactors.count()
+    pending = model.userFactors.select(F.col("id").alias("store"))
+    have = stocked.select("store_number", "item_number")
+    served = []
+    extra = k
+    while True:
+        want = min(k + extra, n_items)
+        recs = model.recommendForUserSubset(pending, want).select(
+            F.col("store").cast("bigint").alias("store_number"), F.explode("recommendations").alias("r")
+        )
+        fresh = recs.select("store_number", F.col("r.item").cast("bigint").alias("item_number"),
+                            F.col("r.rating").alias("score")).join(have, ["store_number", "item_number"], "left_anti")
+        fresh = fresh.checkpoint(eager=True)
+        satisfied = fresh.groupBy("store_number").count().where(F.col("count") >= k).select("store_number")
+        if want >= n_items:
+            served.append(fresh)
+            break
+        served.append(fresh.join(satisfied, "store_number", "left_semi"))
+        pending = pending.join(satisfied.select(F.col("store_number").cast("int").alias("store")), "store", "left_anti")
+        if pending.count() == 0:
+            break
+        extra *= 4
+    result = served[0]
+    for part in served[1:]:
+        result = result.unionByName(part)
     order = Window.partitionBy("store_number").orderBy(F.desc("score"), F.asc("item_number"))
-    ranked = fresh.withColumn("rec_rank", F.row_number().over(order).cast("int"))
+    ranked = result.withColumn("rec_rank", F.row_number().over(order).cast("int"))
     return ranked.where(F.col("rec_rank") <= k).select("store_number", "rec_rank", "item_number", "score")
