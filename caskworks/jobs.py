@@ -554,3 +554,20 @@ def item_store_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     from caskworks.plans import models
 
     return models.item_store_recommendations(_lines(spark, folder))
+
+
+# Margins --------------------------------------------------------------------------------------
+
+
+def category_group_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per category group and year."""
+    from caskworks.plans import margins
+
+    return margins.category_group_margin(*_tables(spark, folder, LINES, "category_groups"))
+
+
+def store_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Gross margin per store and month."""
+    from caskworks.plans import margins
+
+    return margins.store_monthly_margin(_lines(spark, folder))
