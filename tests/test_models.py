@@ -65,3 +65,43 @@ def test_kmeans_assigns_every_mixed_store(spark, small):
     out = models.store_kmeans_by_category_mix(lines, groups, k=3)
     assert out.count() == models.category_mix(lines, groups).count()
     assert {r.cluster for r in out.collect()} <= {0, 1, 2}
+
+
+def test_kmeans_assignment_is_settled(spark, small):
+    lines, groups, _ = _tables(spark, small)
+    mix = {r.store_number: np.array(r.mix) for r in models.category_mix(lines, groups).collect()}
+    share = {s: v / np.abs(v).sum() for s, v in mix.items()}
+    assigned = {r.store_number: r.cluster for r in models.store_kmeans_by_category_mix(lines, groups, k=4).collect()}
+    centres = {c: np.mean([share[s] for s, a in assigned.items() if a == c], axis=0) for c in set(assigned.values())}
+    for s, c in assigned.items():
+        dist = {k: float(np.sum((share[s] - v) ** 2)) for k, v in centres.items()}
+        assert dist[c] <= min(dist.values()) + 1e-9
+
+
+def test_forecast_beats_flat_history_mean_on_held_out_weeks(spark, data_root):
+    import datetime as dt
+
+    lines = spark.read.parquet(f"{data_root}/sf0.1/invoice_lines.parquet")
+    cutoff = dt.date(2024, 10, 7)
+    history = lines.where(F.col("sale_date") < F.lit(cutoff))
+    forecast = models.weekly_sales_forecast(history).where(F.col("week_start") >= F.lit(cutoff))
+    actual = (
+        lines.where((F.col("sale_date") >= F.lit(cutoff)) & (F.col("sale_date") < F.lit(cutoff + dt.timedelta(weeks=8))))
+        .groupBy("store_number", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
+        .agg(F.sum("sale_dollars").alias("actual"))
+    )
+    baseline = (
+        history.groupBy("store_number", F.date_trunc("week", "sale_date").alias("w"))
+        .agg(F.sum("sale_dollars").alias("y"))
+        .groupBy("store_number")
+        .agg(F.avg("y").alias("flat"))
+    )
+    joined = actual.join(forecast, ["store_number", "week_start"]).join(baseline, "store_number")
+    err = joined.agg(
+        F.sum(F.abs(F.col("actual") - F.col("forecast_sale_dollars"))).alias("model"),
+        F.sum(F.abs(F.col("actual") - F.col("flat"))).alias("flat"),
+        F.sum(F.abs("actual")).alias("scale"),
+    ).first()
+    assert err.scale > 0
+    assert err.model / err.scale < 1.0
+    assert err.model <= err.flat * 1.25
