@@ -15,6 +15,7 @@ from caskworks.functions.measures import (
     line_margin,
     magnitude,
     magnitude_int,
+    round_half_up,
 )
 from caskworks.functions.text import fold_name, normalize_spaces
 
@@ -34,5 +35,6 @@ __all__ = [
     "money_total",
     "normalize_spaces",
     "quantity_sum",
+    "round_half_up",
     "to_cents",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import exact_value, money_total
 from caskworks.functions.casts import lenient_cast
+from caskworks.functions.measures import round_half_up
 from caskworks.functions.text import fold_name
 from caskworks.plans.summary import enrich_lines, typed_lines
 from caskworks.schema import CAST_TYPES, INPUT_COLUMNS, SUMMARY_KEYS
@@ -166,7 +167,7 @@ def summary_diff(lines: DataFrame, loaded: str = "loaded_at") -> DataFrame:
 
 def unit_price_mismatch(lines: DataFrame) -> DataFrame:
     """Lines whose amount differs from unit price times signed quantity by over half a cent."""
-    expected = F.round(F.col("state_bottle_retail") * F.col("bottles_sold"), 2)
+    expected = round_half_up(F.col("state_bottle_retail") * F.col("bottles_sold"), 2)
     complete = (
         F.col("state_bottle_retail").isNotNull() & F.col("bottles_sold").isNotNull() & F.col("sale_dollars").isNotNull()
     )
