@@ -71,3 +71,13 @@ def test_top_k_stable_under_partitioning(spark):
     first = [r.store_name for r in top_by_margin(store_item_summary(df, ordered=False), 20).collect()]
     again = [r.store_name for r in top_by_margin(store_item_summary(df.repartition(7), ordered=False), 20).collect()]
     assert first == again == [f"s{i:02d}" for i in range(20)]
+
+
+def test_preview_is_a_sub_multiset_of_enriched_lines(spark, small):
+    from caskworks.plans.summary import enrich_lines, preview_rows, typed_lines
+
+    lines = _lines(spark, small)
+    shown = preview_rows(lines, 20)
+    assert shown.count() == 20
+    assert shown.exceptAll(enrich_lines(typed_lines(lines))).count() == 0
+    assert preview_rows(lines.limit(7), 20).count() == 7
