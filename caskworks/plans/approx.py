@@ -61,7 +61,9 @@ def stratified_line_sample(
 ) -> DataFrame:
     """About ``fraction`` of each store's lines, drawn within the store.
 
-    Every line gets a seeded uniform draw ``u``. Independent coin flips would let a
+    Every line gets a seeded uniform draw ``u``: a 64-bit hash of the seed and the
+    line's content, so the same seed and input give the same sample under any
+    partitioning (exact copies of a line share a draw). Independent coin flips would let a
     store's sample size wander by several standard deviations across many stores, so
     each store gets its own cut-off instead: draws below ``ceiling`` are counted in
     fine buckets per store (an aggregate of at most ``buckets`` rows per store), the
@@ -69,7 +71,8 @@ def stratified_line_sample(
     store's lines, and lines with ``u`` below their store's cut-off are kept. Only
     bucket counts and one cut-off per store are shuffled; lines never are.
     """
-    drawn = lines.withColumn("_u", F.rand(seed))
+    bits = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]), F.lit(1 << 53))
+    drawn = lines.withColumn("_u", bits.cast("double") / float(1 << 53))
     width = ceiling / buckets
     per_store = drawn.groupBy("store_number").agg(F.count(F.lit(1)).alias("_n"))
     hist = (

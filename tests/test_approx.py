@@ -47,7 +47,7 @@ def test_stratified_sample_sizes_and_repeatability(spark, medium):
     got = {r.store_number: r["count"] for r in sample.groupBy("store_number").count().collect()}
     for store, n in sizes.items():
         assert abs(got.get(store, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
-    again = approx.stratified_line_sample(lines, fraction=0.01, seed=7)
+    again = approx.stratified_line_sample(lines.repartition(5), fraction=0.01, seed=7)
     assert sample.exceptAll(again).count() == 0 and again.exceptAll(sample).count() == 0
     assert sample.exceptAll(lines).count() == 0
 

@@ -81,3 +81,14 @@ def test_preview_is_a_sub_multiset_of_enriched_lines(spark, small):
     assert shown.count() == 20
     assert shown.exceptAll(enrich_lines(typed_lines(lines))).count() == 0
     assert preview_rows(lines.limit(7), 20).count() == 7
+
+
+def test_command_line_runs_a_job(spark, small):
+    import uuid
+
+    from caskworks.__main__ import available_jobs, main
+
+    assert "store_item_summary" in available_jobs() and "top_retailers" in available_jobs()
+    out = f"{spark.conf.get('spark.checkpoint.dir')}/cli-{uuid.uuid4().hex}"
+    main(["top_retailers", small, "--out", out])
+    assert spark.read.parquet(out).count() == 10
