@@ -45,3 +45,26 @@ def test_parquet_path_read_passes_options(spark):
     path = _where(spark, f"p_{uuid.uuid4().hex[:10]}")
     spark.createDataFrame([(1,)], "k int").write.parquet(path)
     assert read_table(spark, path=path, format="parquet").collect()[0].k == 1
+
+
+def test_table_report_reads_a_catalog_table_by_name(spark, small):
+    from caskworks.plans.summary import store_item_summary, table_report, top_by_margin
+
+    lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
+    name = f"lines_{uuid.uuid4().hex[:10]}"
+    write_table(lines, name, location=_where(spark, name))
+    got = [tuple(r) for r in table_report(spark, name, k=20).collect()]
+    want = [tuple(r) for r in top_by_margin(store_item_summary(lines, ordered=False), 20).collect()]
+    assert got == want and len(got) == 20
+
+
+def test_reports_from_stored_summary_match_fresh(spark, small):
+    from caskworks.plans import reports
+    from caskworks.plans.summary import store_item_summary
+
+    lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
+    fresh = store_item_summary(lines, ordered=False)
+    name = f"summary_{uuid.uuid4().hex[:10]}"
+    stored = load_table(lines, name, location=_where(spark, name))
+    for report in (reports.top_retailers, reports.popular_categories, reports.lowest_vendors):
+        assert [tuple(r) for r in report(stored).collect()] == [tuple(r) for r in report(fresh).collect()]
