@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from caskworks.plans.summary import enrich_lines, typed_lines
 
 
-def write_partitioned_lines(lines: DataFrame, path: str) -> DataFrame:
+def write_partitioned_lines(lines: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> DataFrame:
     """Write enriched lines under ``path/sale_year=Y/sale_month=M`` and count each partition.
 
     Dynamic partition overwrite replaces only the months present in the input, so a
-    late batch for one month leaves the others untouched. Rows are clustered by the
-    partition columns before writing, so each task writes few files per month.
+    late batch for one month leaves the others untouched. Rows are range-partitioned
+    on (year, month, line id) before writing: each task covers a contiguous slice of
+    one or a few months, so a month gets few files, and a month holding a large share
+    of all lines is split over several tasks instead of landing in one. Files are
+    capped at ``max_records_per_file`` rows.
     """
-    enriched = enrich_lines(typed_lines(lines, keep=("sale_date",))).withColumns(
+    enriched = enrich_lines(typed_lines(lines, keep=("invoice_and_item_number", "sale_date"))).withColumns(
         {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
     )
     spark: SparkSession = lines.sparkSession
@@ -23,8 +26,9 @@ def write_partitioned_lines(lines: DataFrame, path: str) -> DataFrame:
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
         (
-            enriched.repartition("sale_year", "sale_month")
+            enriched.repartitionByRange("sale_year", "sale_month", "invoice_and_item_number")
             .write.mode("overwrite")
+            .option("maxRecordsPerFile", max_records_per_file)
             .partitionBy("sale_year", "sale_month")
             .parquet(path)
         )
