@@ -7,4 +7,4 @@ modelling questions over the same tables. Every function takes and returns Spark
 DataFrames or Columns; the caller owns the SparkSession.
 """
 
-__all__ = ["schema"]
+__version__ = "0.1.0"
