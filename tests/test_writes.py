@@ -53,3 +53,39 @@ def test_validation_splits_every_row(spark):
     assert rows["NULL total sorts last"] == (False, ["state_bottle_cost"])
     assert rows["no name"] == (False, ["item_description"])
     assert len(rows) == 12 and sum(1 for v, _ in rows.values() if v) == 7
+
+
+def test_first_arrivals_keep_the_earliest_full_row(spark):
+    import datetime as dt
+
+    from caskworks.schema import INVOICE_LINE_SCHEMA
+
+    names = [f.name for f in INVOICE_LINE_SCHEMA.fields]
+
+    def row(line_id, amount, loaded_hour):
+        # Made-up line: an exact copy and a later re-send with a changed amount.
+        values = dict.fromkeys(names)
+        values.update(invoice_and_item_number=line_id, sale_date=dt.date(2024, 3, 1), store_number=1,
+                      item_number=7, sale_dollars=amount, loaded_at=dt.datetime(2024, 3, 2, loaded_hour))
+        return tuple(values[n] for n in names)
+
+    rows = [row("INV-000000000101", 10.0, 9), row("INV-000000000101", 10.0, 9), row("INV-000000000101", 12.0, 15),
+            row("INV-000000000102", 4.0, 11)]
+    deduped = quality.first_arrivals(spark.createDataFrame(rows, INVOICE_LINE_SCHEMA))
+    got = {r.invoice_and_item_number: (r.sale_dollars, r.loaded_at.hour, r.copies) for r in deduped.collect()}
+    assert got == {"INV-000000000101": (10.0, 9, 3), "INV-000000000102": (4.0, 11, 1)}
+    assert deduped.columns == names + ["copies"]
+
+
+def test_csv_to_table_load_writes_lines_and_summary(spark):
+    from caskworks.plans.summary import csv_to_table_load, store_item_summary
+
+    folder = _path(spark, "export")
+    text = golden.LINES_CSV.strip().split("\n")
+    spark.createDataFrame([(t,) for t in text], "line_text string").coalesce(1).write.text(folder)
+    run = uuid.uuid4().hex[:8]
+    summary = csv_to_table_load(spark, folder, f"lines_{run}", f"summary_{run}", location=_path(spark, "tables"))
+    assert spark.read.table(f"lines_{run}").count() == len(text) - 1
+    key = lambda t: tuple((x is None, str(x)) for x in t)
+    want = sorted((tuple(r) for r in store_item_summary(golden.frame(spark), ordered=False).collect()), key=key)
+    assert sorted((tuple(r) for r in summary.collect()), key=key) == want
