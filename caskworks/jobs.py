@@ -21,6 +21,11 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_named_tables(spark, folder, [LINES])[LINES]
 
 
+def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    frames = read_named_tables(spark, folder, names)
+    return [frames[n] for n in names]
+
+
 def _run_dir(spark: SparkSession, job: str) -> str:
     return shared_work_dir(spark, "caskworks", job, uuid.uuid4().hex)
 
@@ -175,11 +180,6 @@ def lowest_vendors(spark: SparkSession, folder: str) -> DataFrame:
 # Data quality -------------------------------------------------------------------------
 
 
-def _tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    frames = read_named_tables(spark, folder, names)
-    return [frames[n] for n in names]
-
-
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs and distinct values of each invoice line column."""
     from caskworks.plans.quality import column_profile as profile
@@ -209,54 +209,63 @@ def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lines_missing_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Items sold on lines that the catalog does not know."""
     from caskworks.plans.quality import lines_missing_catalog as missing
 
     return missing(*_tables(spark, folder, LINES, "product_catalog"))
 
 
 def lines_missing_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store numbers on lines without a directory entry."""
     from caskworks.plans.quality import lines_missing_store as missing
 
     return missing(*_tables(spark, folder, LINES, "store_directory"))
 
 
 def store_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of each store's name on its lines."""
     from caskworks.plans.quality import store_name_variants as variants
 
     return variants(_lines(spark, folder))
 
 
 def category_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct names each category code carries."""
     from caskworks.plans.quality import category_name_variants as variants
 
     return variants(_lines(spark, folder))
 
 
 def summary_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary rows that change when repeated deliveries are dropped."""
     from caskworks.plans.quality import summary_diff as diff
 
     return diff(_lines(spark, folder))
 
 
 def unit_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose amount differs from unit price times quantity."""
     from caskworks.plans.quality import unit_price_mismatch as mismatch
 
     return mismatch(_lines(spark, folder))
 
 
 def below_cost_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines sold below cost."""
     from caskworks.plans.quality import below_cost_lines as below
 
     return below(_lines(spark, folder))
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Late lines and longest delay per load date."""
     from caskworks.plans.quality import late_arrivals as late
 
     return late(_lines(spark, folder))
 
 
 def price_versions_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct unit cost and price pairs per item."""
     from caskworks.plans.quality import price_versions_per_item as versions
 
     return versions(_lines(spark, folder))
@@ -270,9 +279,6 @@ def csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(lines, _run_dir(spark, "csv_quarantine"))
 
 
-# Sales reporting ---------------------------------------------------------------------
-
-
 # Reporting, rankings and approximate analytics -------------------------------------
 
 
