@@ -38,3 +38,43 @@ def test_top_k_uses_take_ordered(spark, small):
 def test_no_python_in_summary(spark, small):
     plan = _plan(store_item_summary(_lines(spark, small)))
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+WRITING_OR_FITTING = {
+    "load_table", "rerun_summary_load", "distinct_invoice_lines", "validate_lines", "csv_quarantine",
+    "write_partitioned_lines", "store_closure_classifier", "store_kmeans_by_category_mix",
+    "item_store_recommendations", "store_similarity",
+}
+
+
+def _plain_jobs():
+    import inspect
+
+    from caskworks import jobs
+
+    return sorted(
+        name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
+        if fn.__module__ == jobs.__name__ and not name.startswith("_") and name not in WRITING_OR_FITTING
+    )
+
+
+def test_no_job_pairs_rows_without_a_key(spark, small):
+    from caskworks import jobs
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        for name in _plain_jobs():
+            plan = _plan(getattr(jobs, name)(spark, small))
+            for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+                assert bad not in plan, (name, bad)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_filter_on_a_key_reaches_the_scan(spark, small):
+    from pyspark.sql import functions as F
+
+    from caskworks import jobs
+
+    plan = _plan(jobs.daily_store_sales(spark, small).where(F.col("store_number") == 2001))
+    assert "PushedFilters: [IsNotNull(store_number), EqualTo(store_number,2001)]" in plan
