@@ -103,5 +103,5 @@ def test_forecast_beats_flat_history_mean_on_held_out_weeks(spark, data_root):
         F.sum(F.abs("actual")).alias("scale"),
     ).first()
     assert err.scale > 0
-    assert err.model / err.scale < 1.0
-    assert err.model <= err.flat * 1.25
+    assert err.model / err.scale < 0.7
+    assert err.model < err.flat
