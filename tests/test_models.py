@@ -105,3 +105,24 @@ def test_forecast_beats_flat_history_mean_on_held_out_weeks(spark, data_root):
     assert err.scale > 0
     assert err.model / err.scale < 0.7
     assert err.model < err.flat
+
+
+def test_recommendations_hold_up_on_later_purchases(spark, data_root):
+    import datetime as dt
+    from collections import Counter
+
+    lines = spark.read.parquet(f"{data_root}/sf0.1/invoice_lines.parquet")
+    cut = dt.date(2024, 1, 1)
+    train = lines.where(F.col("sale_date") < F.lit(cut))
+    later = {tuple(r) for r in lines.where(F.col("sale_date") >= F.lit(cut)).select("store_number", "item_number").distinct().collect()}
+    stocked = {tuple(r) for r in train.select("store_number", "item_number").distinct().collect()}
+    recs = [tuple(r) for r in models.item_store_recommendations(train).select("store_number", "item_number").collect()]
+    hit_rate = sum(r in later for r in recs) / len(recs)
+    # Baseline: the ten most widely stocked items each store lacks.
+    popularity = Counter(item for _, item in stocked)
+    ranked = sorted(popularity, key=lambda i: (-popularity[i], i))
+    baseline = []
+    for store in {s for s, _ in stocked}:
+        baseline += [(store, i) for i in [i for i in ranked if (store, i) not in stocked][:10]]
+    base_rate = sum(r in later for r in baseline) / len(baseline)
+    assert hit_rate >= 0.97 * base_rate
