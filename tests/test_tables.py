@@ -68,3 +68,24 @@ def test_reports_from_stored_summary_match_fresh(spark, small):
     stored = load_table(lines, name, location=_where(spark, name))
     for report in (reports.top_retailers, reports.popular_categories, reports.lowest_vendors):
         assert [tuple(r) for r in report(stored).collect()] == [tuple(r) for r in report(fresh).collect()]
+
+
+def test_table_report_fails_with_the_cause(spark):
+    from pyspark.errors import AnalysisException
+
+    from caskworks.plans.summary import table_report
+
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        table_report(spark, f"missing_{uuid.uuid4().hex[:10]}")
+
+
+def test_csv_report_names_a_missing_header(spark):
+    from caskworks.operators.columns import MissingColumnsError
+    from caskworks.plans.summary import csv_report
+
+    folder = _where(spark, f"csv_{uuid.uuid4().hex[:10]}")
+    header, *rows = golden.LINES_CSV.strip().split("\n")
+    cut = [",".join(f for i, f in enumerate(line.split(",")) if i != 4) for line in [header, rows[0]]]
+    spark.createDataFrame([(t,) for t in cut], "line_text string").coalesce(1).write.text(folder)
+    with pytest.raises(MissingColumnsError, match="vendor_number"):
+        csv_report(spark, folder)
