@@ -177,6 +177,11 @@ def lowest_vendors(spark: SparkSession, folder: str) -> DataFrame:
     return reports.lowest_vendors(_summary(spark, folder))
 
 
+def vendor_margin_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, gross margin and share of all margin per vendor."""
+    return reports.vendor_margin_share(_summary(spark, folder))
+
+
 # Data quality -------------------------------------------------------------------------
 
 

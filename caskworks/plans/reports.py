@@ -49,3 +49,24 @@ def lowest_vendors(summary: DataFrame, k: int = 10) -> DataFrame:
     )
     return top_k(shared, "total_sale_dollars", k=k, descending=False, ties=("vendor_number",))
 
+
+
+def vendor_margin_share(summary: DataFrame) -> DataFrame:
+    """Each vendor's sales, gross margin, margin rate and share of all gross margin.
+
+    Complements the sales-based reports: a vendor can sell much and earn little. The
+    grand margin is a scalar subquery over the per-vendor sums. Unordered.
+    """
+    per_vendor = summary.groupBy("vendor_number").agg(
+        exact_sum("total_sale_dollars").alias("_sale"), exact_sum("total_revenue_dollars").alias("_margin")
+    )
+    grand = per_vendor.agg(F.sum("_margin")).scalar()
+    return per_vendor.select(
+        "vendor_number",
+        to_cents("_sale").alias("total_sale_dollars"),
+        to_cents("_margin").alias("total_revenue_dollars"),
+        F.when(F.col("_sale") != 0, F.col("_margin").cast("double") / F.col("_sale").cast("double")).alias(
+            "margin_rate"
+        ),
+        F.when(grand != 0, F.col("_margin").cast("double") / grand.cast("double")).alias("margin_share"),
+    )

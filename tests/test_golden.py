@@ -32,3 +32,12 @@ def test_reports_golden(spark, ansi):
 def test_top_k_fewer_groups_than_k(spark):
     assert [tuple(r) for r in top_by_margin(store_item_summary(golden.frame(spark), ordered=False), 20).collect()] == golden.SUMMARY
     assert [tuple(r) for r in top_by_margin(store_item_summary(golden.frame(spark), ordered=False), 3).collect()] == golden.SUMMARY[:3]
+
+
+def test_vendor_margin_share_golden(spark):
+    summary = store_item_summary(golden.frame(spark), ordered=False)
+    got = {r.vendor_number: (r.total_sale_dollars, r.total_revenue_dollars, r.margin_share)
+           for r in reports.vendor_margin_share(summary).collect()}
+    assert {v: (s, m) for v, (s, m, _) in got.items()} == {260: (324.5, 103.5), 35: (30.0, 10.0), 7: (16.5, 2.5), None: (2.0, 0.99)}
+    assert sum(share for _, _, share in got.values()) == pytest.approx(1.0)
+    assert got[260][2] == pytest.approx(103.5 / 116.99)
