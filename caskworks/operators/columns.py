@@ -37,7 +37,7 @@ def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Cast columns in place with lenient casts; dirty values become NULL.
 
-    All casts go into one projection, so the plan stays a single ``Project``.
+    All casts go into one ``withColumns`` projection, keeping the logical plan short.
     """
     require_columns(df, types)
     source_types = {f.name: f.dataType for f in df.schema.fields}

@@ -4,7 +4,7 @@
     cost, margin and size label --group--> summary --sort / top-k--> report
 
 The chain is lazy. Column pruning reaches the scan (only the nine input columns are
-read), casts and derivations collapse into one projection inside whole-stage codegen,
+read), casts and derivations run as projections inside one whole-stage codegen span,
 and the grouping is one partial-plus-final hash aggregate with a single exchange.
 """
 
