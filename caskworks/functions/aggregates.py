@@ -8,9 +8,10 @@ sums are combined into a decimal once per group, then rounded to cents half away
 from zero and returned as double. NaN, infinite and values of 1e12 or more in
 magnitude are skipped like NULL.
 
-Below 1e9 the split is exact in double arithmetic (the value differs from its
-shortest decimal form by far less than half a micro-dollar); larger values take an
-exact decimal path.
+Values with up to six decimals (all money here has at most three) are summed exactly:
+below 1e9 the split is exact in double arithmetic, because the value differs from its
+shortest decimal form by far less than half a micro-dollar, and larger values take a
+decimal path. Digits beyond the sixth are rounded to the nearest micro-dollar first.
 """
 
 from __future__ import annotations

@@ -54,3 +54,24 @@ def test_round_half_away_on_shortest_form(spark):
     df = spark.createDataFrame([(1.005, 1), (13.465, 3), (2.675, 1), (-0.001, 1)], "c double, q int")
     got = [r.x for r in df.select(line_cost("c", "q").alias("x")).collect()]
     assert got == [1.01, 40.39, 2.68, 0.0]
+
+
+def test_exact_sum_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import Decimal
+
+    from caskworks.functions.aggregates import money_total
+
+    rng = random.Random(3)
+    # Made-up amounts with up to six decimals, both signs, across the fast and slow paths.
+    values = [rng.randint(-10**9, 10**9) / 10 ** rng.randint(0, 6) for _ in range(3000)]
+    values += [rng.randint(-10**17, 10**17) / 10**6 for _ in range(200)]
+    values += [0.005, -0.005, 1.005, float("nan"), float("inf"), 2e12, None]
+    df = spark.createDataFrame([(i % 7, v) for i, v in enumerate(values)], "g int, v double")
+    got = {r.g: r.t for r in df.groupBy("g").agg(money_total("v").alias("t")).collect()}
+    for g in range(7):
+        exact = sum(
+            Decimal(repr(v)) for i, v in enumerate(values)
+            if i % 7 == g and v is not None and v == v and abs(v) < 1e12
+        )
+        assert got[g] == float(exact.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP"))
