@@ -52,3 +52,12 @@ def test_records_across_chunk_borders(spark):
     assert recs.count() == n - 2
     spanning = recs.where(F.col("first_line") == CHUNK_LINES).first()
     assert spanning.field_count == 2 and not spanning.is_malformed
+
+
+def test_single_line_records_read_splittably(spark):
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/csvsplit-{uuid.uuid4().hex}"
+    lines = ["a,b"] + [f"{i},{i * 2}" for i in range(5000)]
+    spark.createDataFrame([(t,) for t in lines], "line_text string").coalesce(1).write.text(folder)
+    df = read_csv(spark, folder, multiLine="false")
+    assert df.count() == 5000
+    assert df.agg(F.sum(F.col("b").cast("long"))).first()[0] == sum(i * 2 for i in range(5000))
