@@ -126,3 +126,25 @@ def test_recommendations_hold_up_on_later_purchases(spark, data_root):
         baseline += [(store, i) for i in [i for i in ranked if (store, i) not in stocked][:10]]
     base_rate = sum(r in later for r in baseline) / len(baseline)
     assert hit_rate >= 0.97 * base_rate
+
+
+def test_recommendation_rounds_equal_exhaustive_scoring(spark, medium):
+    from pyspark.ml.recommendation import ALS
+    from pyspark.sql import Window
+
+    lines = spark.read.parquet(f"{medium}/invoice_lines.parquet")
+    got = sorted(tuple(r) for r in models.item_store_recommendations(lines).select(
+        "store_number", "rec_rank", "item_number").collect())
+    stocked = lines.groupBy("store_number", "item_number").agg(F.count(F.lit(1)).alias("n"))
+    ratings = stocked.select(F.col("store_number").cast("int").alias("store"), F.col("item_number").cast("int").alias("item"),
+                             F.log1p(F.col("n").cast("double")).alias("rating"))
+    model = ALS(rank=8, implicitPrefs=True, userCol="store", itemCol="item", ratingCol="rating", seed=42,
+                maxIter=10, regParam=1.0, coldStartStrategy="drop").fit(ratings)
+    every = model.recommendForAllUsers(model.itemFactors.count()).select(
+        F.col("store").cast("bigint").alias("store_number"), F.explode("recommendations").alias("r"))
+    fresh = every.select("store_number", F.col("r.item").cast("bigint").alias("item_number"), F.col("r.rating").alias("s")) \
+        .join(stocked.select("store_number", "item_number"), ["store_number", "item_number"], "left_anti")
+    order = Window.partitionBy("store_number").orderBy(F.desc("s"), F.asc("item_number"))
+    want = sorted(tuple(r) for r in fresh.withColumn("rec_rank", F.row_number().over(order)).where("rec_rank <= 10")
+                  .select("store_number", "rec_rank", "item_number").collect())
+    assert got == want
