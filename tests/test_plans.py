@@ -4,7 +4,13 @@ from caskworks.plans.summary import store_item_summary, top_by_margin
 
 
 def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def _lines(spark, folder):

@@ -15,8 +15,9 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, str(x)) for x in t))
 
 
-def test_signs_and_partitioning_change_nothing(spark, small):
-    lines = _lines(spark, small)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_signs_and_partitioning_change_nothing(spark, data_root, folder):
+    lines = _lines(spark, f"{data_root}/{folder}")
     base = _rows(store_item_summary(lines, ordered=False))
     flipped = lines.withColumns({"sale_dollars": -F.col("sale_dollars"), "bottles_sold": -F.col("bottles_sold")})
     assert _rows(store_item_summary(flipped, ordered=False)) == base
