@@ -61,6 +61,15 @@ def exact_sum(value: Column | str) -> Column:
     return F.sum(whole).cast(_RESULT) + F.sum(micros).cast(_RESULT) / F.lit(MICROS).cast(T.DecimalType(7, 0))
 
 
+def exact_weighted_sum(value: Column | str, weight: Column | str) -> Column:
+    """Exact sum of ``value * weight`` for an integer ``weight`` (such as a copy count)."""
+    whole, micros = _dollars_and_micros(value)
+    w = _col(weight).cast(T.LongType())
+    return F.sum(whole * w).cast(_RESULT) + F.sum(micros * w).cast(_RESULT) / F.lit(MICROS).cast(
+        T.DecimalType(7, 0)
+    )
+
+
 def to_cents(value: Column | str, scale: int = 2) -> Column:
     """Round a decimal half away from zero and return it as double."""
     return F.round(_col(value), scale).cast(T.DoubleType())

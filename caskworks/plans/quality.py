@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caskworks.functions.aggregates import exact_value, money_total
+from caskworks.functions.aggregates import exact_sum, exact_weighted_sum, money_total
 from caskworks.functions.casts import lenient_cast
 from caskworks.functions.measures import round_half_up
 from caskworks.functions.text import fold_name
@@ -145,10 +145,9 @@ def summary_diff(lines: DataFrame, loaded: str = "loaded_at") -> DataFrame:
     content = [c for c in lines.columns if c != loaded]
     distinct_rows = lines.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
     enriched = enrich_lines(typed_lines(distinct_rows, keep=("copies",)))
-    amount = exact_value("sale_dollars")
     totals = enriched.groupBy(*SUMMARY_KEYS).agg(
-        F.sum(amount * F.col("copies")).alias("_raw_sale"),
-        F.sum(amount).alias("_dedup_sale"),
+        exact_weighted_sum("sale_dollars", "copies").alias("_raw_sale"),
+        exact_sum("sale_dollars").alias("_dedup_sale"),
         F.sum(F.col("bottles_sold").cast("bigint") * F.col("copies")).alias("raw_bottles_sold"),
         F.sum(F.col("bottles_sold").cast("bigint")).alias("dedup_bottles_sold"),
     )
