@@ -41,3 +41,14 @@ def test_vendor_margin_share_golden(spark):
     assert {v: (s, m) for v, (s, m, _) in got.items()} == {260: (324.5, 103.5), 35: (30.0, 10.0), 7: (16.5, 2.5), None: (2.0, 0.99)}
     assert sum(share for _, _, share in got.values()) == pytest.approx(1.0)
     assert got[260][2] == pytest.approx(103.5 / 116.99)
+
+
+@pytest.mark.parametrize("ansi", [True, False], indirect=True)
+def test_zero_sales_give_null_shares(spark, ansi):
+    from pyspark.sql import functions as F
+
+    zero = golden.frame(spark).withColumn("sale_dollars", F.lit("0.00"))
+    rows = reports.lowest_vendors(store_item_summary(zero, ordered=False)).collect()
+    assert rows and all(r.total_sale_dollars == 0.0 and r.sales_share is None for r in rows)
+    shares = reports.vendor_margin_share(store_item_summary(zero, ordered=False)).collect()
+    assert all(r.total_sale_dollars == 0.0 and r.margin_rate is None for r in shares)
