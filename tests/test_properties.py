@@ -93,3 +93,18 @@ def test_command_line_runs_a_job(spark, small):
     out = f"{spark.conf.get('spark.checkpoint.dir')}/cli-{uuid.uuid4().hex}"
     main(["top_retailers", small, "--out", out])
     assert spark.read.parquet(out).count() == 10
+
+
+def test_late_arrivals_use_utc_whatever_the_session_zone(spark, small):
+    from caskworks.plans.quality import late_arrivals
+
+    lines = _lines(spark, small)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        in_utc = sorted(tuple(r) for r in late_arrivals(lines).collect())
+        spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+        elsewhere = sorted(tuple(r) for r in late_arrivals(lines).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert elsewhere == in_utc
