@@ -48,6 +48,6 @@ enriched AS (
             AS revenue_dollars
     FROM costed
 )
-SELECT invoice_and_item_number, loaded_at, store_number, cost_dollars, revenue_dollars
+SELECT invoice_and_item_number, timezone('UTC', loaded_at) AS loaded_at, store_number, cost_dollars, revenue_dollars
 FROM enriched
 WHERE revenue_dollars < 0

@@ -1,2 +1,2 @@
 -- The invoice line table as stored (DuckDB).
-SELECT * FROM invoice_lines
+SELECT * REPLACE (timezone('UTC', loaded_at) AS loaded_at) FROM invoice_lines

@@ -16,5 +16,5 @@ WITH checked AS (
         ], lambda x: x IS NOT NULL) AS bad_columns
     FROM invoice_lines
 )
-SELECT invoice_and_item_number, loaded_at, len(bad_columns) = 0 AS is_valid, bad_columns
+SELECT invoice_and_item_number, timezone('UTC', loaded_at) AS loaded_at, len(bad_columns) = 0 AS is_valid, bad_columns
 FROM checked
