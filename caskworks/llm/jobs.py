@@ -6,11 +6,23 @@ Tokenizer files are read from the folder that the environment variable TOKENIZER
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskworks.llm import bpe
+from caskworks.llm import bpe, language_id, sharding, url_filter, warc
 from caskworks.llm import token_counts as counts
+from caskworks.sources.tables import shared_work_dir
+
+#: Host, start of the path and verdict of the rules that page URLs are held against.
+URL_RULES = [
+    ("net", "/", url_filter.BLOCK),
+    ("example.net", "/en/", url_filter.ALLOW),
+    ("example.com", "/de/", url_filter.BLOCK),
+    ("org", "/fr/", url_filter.ALLOW),
+]
+#: Shards that the documents are dealt to.
+SHARDS = 24
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,3 +41,27 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 1,024 tokens."""
     return counts.token_counts(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document, learned from those not held out."""
+    return language_id.predict_languages(_table(spark, folder, "documents"))
+
+
+def filtered_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule and verdict of every page URL."""
+    return url_filter.filter_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, and its shard once there is one more."""
+    docs = _table(spark, folder, "documents")
+    return sharding.shard_documents(docs, sharding.even_topology(SHARDS), sharding.even_topology(SHARDS + 1))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives on shared storage and list the records read back."""
+    target = shared_work_dir(spark, "caskworks", "warc", uuid.uuid4().hex)
+    warc.write_archive(_table(spark, folder, "pages"), target)
+    found = warc.read_archive(spark, target, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

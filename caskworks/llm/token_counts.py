@@ -12,6 +12,7 @@ import functools
 import json
 import os
 import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -22,10 +23,15 @@ from pyspark.sql import functions as F
 
 from caskworks.llm.pretokens import pretokens
 
-#: A list of more documents than this belongs to a common pre-token; such lists are spread
-#: over SPREAD groups, in each of which the pre-token is counted once.
+#: A pre-token that more documents of a batch hold is common; its frequencies are spread
+#: over SPREAD groups, in each of which it is counted once.
 COMMON = 128
 SPREAD = 64
+#: Pre-tokens whose counts a task remembers, and frequencies that it sums at once.
+MEMO_SIZE = 500_000
+SUM_ROWS = 2_000_000
+#: Groups of pre-tokens for each shuffle partition of the session.
+GROUPS = 4
 #: Stands for a null doc_id inside arrays.
 NO_ID = -(1 << 63)
 
@@ -63,10 +69,22 @@ def _splitter(specials: list[str]) -> Callable[[str], list[str]]:
     return split
 
 
-def pretoken_frequencies(docs: DataFrame, specials: list[str]) -> DataFrame:
-    """Rows of ``piece``, ``spread``, ``docs`` and ``times``: a pre-token and where it occurs.
+def _planes(numbers: np.ndarray) -> bytes:
+    """Bytes of equal weight side by side, which compresses runs of similar numbers well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
 
-    A pre-token has one row for each batch of documents that holds it.
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> DataFrame:
+    """Distinct pre-tokens of each batch of documents, with the documents that hold them.
+
+    A pre-token belongs to one of ``groups`` by its hash; each row has those of one batch
+    and group: ``pieces`` parted by the byte 0xFF, and packed arrays of the number of
+    documents with each piece, of these documents and of the times it occurs there.
     """
     rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.col("text").cast("string"))
 
@@ -82,44 +100,69 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str]) -> DataFrame:
                 sizes.append(len(counts))
             if not number:
                 continue
+            pieces = [piece.encode() for piece in number]
             codes = np.array(codes, np.int64)
-            order = np.argsort(codes, kind="stable")
-            ends = np.cumsum(np.bincount(codes, minlength=len(number)))
-            offsets = pa.array(np.concatenate([[0], ends]), pa.int32())
-            ids = np.repeat(batch.column(0).to_numpy(), sizes)[order]
-            held = np.diff(ends, prepend=0)
-            spread = np.where(held > COMMON, ids[ends - 1] % SPREAD, 0)
+            ids = np.repeat(batch.column(0).to_numpy(), sizes)
+            held = np.bincount(codes)
+            group = np.fromiter(map(zlib.crc32, pieces), np.int64, len(pieces)) % groups
+            group = np.where(held > COMMON, (group + ids[0] % SPREAD) % groups, group)
+            by_group = np.argsort(group, kind="stable")
+            place = np.empty_like(by_group)
+            place[by_group] = np.arange(len(by_group))
+            order = np.argsort(place[codes], kind="stable")
+            ids, times, held = ids[order], np.array(times, np.int32)[order], held[by_group].astype(np.int32)
+            ends = np.concatenate([[0], np.cumsum(held)])
+            present = np.flatnonzero(np.bincount(group))
+            cuts = np.searchsorted(group[by_group], np.append(present, groups))
+            made = [
+                (
+                    int(g),
+                    b"\xff".join([pieces[i] for i in by_group[a:b]]),
+                    _planes(held[a:b]),
+                    _planes(ids[ends[a] : ends[b]]),
+                    _planes(times[ends[a] : ends[b]]),
+                )
+                for g, a, b in zip(present, cuts, cuts[1:])
+            ]
             yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(list(number), pa.string()),
-                    pa.array(spread, pa.int32()),
-                    pa.ListArray.from_arrays(offsets, pa.array(ids)),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.array(times, np.int32)[order])),
-                ],
-                ["piece", "spread", "docs", "times"],
+                [pa.array(column, kind) for column, kind in zip(zip(*made), [pa.int32()] + [pa.binary()] * 4)],
+                ["group", "pieces", "held", "docs", "times"],
             )
 
-    return rows.mapInArrow(run, "piece string, spread int, docs array<bigint>, times array<int>")
+    return rows.mapInArrow(run, "group int, pieces binary, held binary, docs binary, times binary")
 
 
 def count_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
-    """Count each pre-token once and return partial token sums per document."""
+    """Count each pre-token once in its group and return partial token sums per document."""
+
+    def summed(ids: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
+        docs, place = np.unique(np.concatenate(ids), return_inverse=True)
+        sums = np.bincount(place, np.concatenate(tokens)).astype(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(sums)], ["doc_id", "n_tokens"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
+        known: dict[bytes, int] = {}
+        ids, tokens, waiting = [], [], 0
         for batch in batches:
-            pieces = batch.column(0).dictionary_encode()
-            coded = tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
-            counts = np.fromiter(map(len, coded), np.int64, len(coded))[pieces.indices.to_numpy()]
-            held = batch.column(2).value_lengths().to_numpy()
-            tokens = np.repeat(counts, held) * batch.column(3).flatten().to_numpy()
-            ids, place = np.unique(batch.column(2).flatten().to_numpy(), return_inverse=True)
-            sums = np.zeros(len(ids), np.int64)
-            np.add.at(sums, place, tokens)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(sums)], ["doc_id", "n_tokens"])
-
-    together = frequencies.repartition("piece", "spread").select("piece", "spread", "docs", "times")
-    return together.mapInArrow(run, "doc_id bigint, n_tokens bigint")
+            for _, pieces, held, docs, times in zip(*(column.to_pylist() for column in batch.columns)):
+                pieces = pieces.split(b"\xff")
+                if len(known) > MEMO_SIZE:
+                    known.clear()
+                new = [piece for piece in pieces if piece not in known]
+                coded = tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
+                known.update(zip(new, map(len, coded)))
+                counts = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+                ids.append(_numbers(docs, np.int64))
+                tokens.append(np.repeat(counts, _numbers(held, np.int32)) * _numbers(times, np.int32))
+                waiting += len(ids[-1])
+                if waiting > SUM_ROWS:
+                    yield summed(ids, tokens)
+                    ids, tokens, waiting = [], [], 0
+        if ids:
+            yield summed(ids, tokens)
+
+    return frequencies.repartition("group").mapInArrow(run, "doc_id bigint, n_tokens bigint")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -138,7 +181,8 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
         F.lit(0).cast("long").alias("n_tokens"),
         F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
     )
-    tokens = count_pieces(pretoken_frequencies(docs, specials), definition)
+    groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tokens = count_pieces(pretoken_frequencies(docs, specials, groups), definition)
     totals = (
         tokens.withColumn("n_bytes", F.lit(0).cast("long"))
         .unionByName(sizes)
