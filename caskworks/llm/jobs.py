@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskworks.llm import bpe, language_id, sharding, url_filter, warc
+from caskworks.llm import bpe, language_id, repeats, sharding, simhash, url_filter, warc
 from caskworks.llm import token_counts as counts
 from caskworks.sources.tables import shared_work_dir
 
@@ -65,3 +65,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archive(_table(spark, folder, "pages"), target)
     found = warc.read_archive(spark, target, with_payload=False)
     return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of every document; near duplicates share a group."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that occur earlier are cut."""
+    return repeats.repeat_digests(_table(spark, folder, "documents"))

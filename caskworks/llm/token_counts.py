@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskworks.llm.pretokens import pretokens
+from caskworks.llm.words import mix
 
 #: A pre-token that more documents of a batch hold is common; its frequencies are spread
 #: over SPREAD groups, in each of which it is counted once.
@@ -132,18 +133,36 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> D
     return rows.mapInArrow(run, "group int, pieces binary, held binary, docs binary, times binary")
 
 
-def count_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
-    """Count each pre-token once in its group and return partial token sums per document."""
+class Sums:
+    """Token sums by document, folded together whenever many numbers have gathered."""
 
-    def summed(ids: list[np.ndarray], tokens: list[np.ndarray]) -> pa.RecordBatch:
-        docs, place = np.unique(np.concatenate(ids), return_inverse=True)
-        sums = np.bincount(place, np.concatenate(tokens)).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(sums)], ["doc_id", "n_tokens"])
+    def __init__(self) -> None:
+        self.ids, self.tokens, self.waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def add(self, ids: np.ndarray, tokens: np.ndarray) -> None:
+        self.ids.append(ids)
+        self.tokens.append(tokens)
+        self.waiting += len(ids)
+        if self.waiting > SUM_ROWS:
+            self.fold()
+
+    def fold(self) -> tuple[np.ndarray, np.ndarray]:
+        docs, place = np.unique(np.concatenate(self.ids), return_inverse=True)
+        sums = np.bincount(place, np.concatenate(self.tokens), len(docs)).astype(np.int64)
+        self.ids, self.tokens, self.waiting = [docs], [sums], 0
+        return docs, sums
+
+
+def count_pieces(frequencies: DataFrame, definition: str, groups: int) -> DataFrame:
+    """Count each pre-token once in its group and return token sums per document.
+
+    The sums of a task are packed by groups of documents, and added up by these groups.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         known: dict[bytes, int] = {}
-        ids, tokens, waiting = [], [], 0
+        sums = Sums()
         for batch in batches:
             for _, pieces, held, docs, times in zip(*(column.to_pylist() for column in batch.columns)):
                 pieces = pieces.split(b"\xff")
@@ -153,16 +172,26 @@ def count_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
                 coded = tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
                 known.update(zip(new, map(len, coded)))
                 counts = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-                ids.append(_numbers(docs, np.int64))
-                tokens.append(np.repeat(counts, _numbers(held, np.int32)) * _numbers(times, np.int32))
-                waiting += len(ids[-1])
-                if waiting > SUM_ROWS:
-                    yield summed(ids, tokens)
-                    ids, tokens, waiting = [], [], 0
-        if ids:
-            yield summed(ids, tokens)
+                sums.add(_numbers(docs, np.int64), np.repeat(counts, _numbers(held, np.int32)) * _numbers(times, np.int32))
+        docs, tokens = sums.fold()
+        group = (mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
+        order = np.argsort(group, kind="stable")
+        present = np.flatnonzero(np.bincount(group, minlength=1))
+        cuts = np.searchsorted(group[order], np.append(present, groups))
+        made = [(int(g), _planes(docs[order[a:b]]), _planes(tokens[order[a:b]])) for g, a, b in zip(present, cuts, cuts[1:])]
+        if made:
+            columns = [pa.array(x, kind) for x, kind in zip(zip(*made), [pa.int32(), pa.binary(), pa.binary()])]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "docs", "tokens"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = Sums()
+        for batch in batches:
+            for docs, tokens in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                sums.add(_numbers(docs, np.int64), _numbers(tokens, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums.fold()], ["doc_id", "n_tokens"])
 
-    return frequencies.repartition("group").mapInArrow(run, "doc_id bigint, n_tokens bigint")
+    partial = frequencies.repartition("group").mapInArrow(count, "group int, docs binary, tokens binary")
+    return partial.repartition("group").mapInArrow(add, "doc_id bigint, n_tokens bigint")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -182,7 +211,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
         F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
     )
     groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tokens = count_pieces(pretoken_frequencies(docs, specials, groups), definition)
+    tokens = count_pieces(pretoken_frequencies(docs, specials, groups), definition, groups)
     totals = (
         tokens.withColumn("n_bytes", F.lit(0).cast("long"))
         .unionByName(sizes)
