@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskworks.llm import bpe, language_id, repeats, sharding, simhash, url_filter, warc
+from caskworks.llm import bpe, decontaminate, language_id, mtree, repeats, sharding, simhash, url_filter, warc
 from caskworks.llm import token_counts as counts
 from caskworks.sources.tables import shared_work_dir
 
@@ -75,3 +75,13 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that occur earlier are cut."""
     return repeats.repeat_digests(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a benchmark item, with the item and how alike they are."""
+    return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product for every twentieth embedding."""
+    return mtree.top_products(_table(spark, folder, "embeddings"))
