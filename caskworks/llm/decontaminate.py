@@ -23,7 +23,7 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS, PROBED_BITS = 8, 8, 2
 #: Largest distance at which some block is sure to be within PROBED_BITS.
 RADIUS = BLOCKS * (PROBED_BITS + 1) - 1
-#: Rows up to which a table is small enough to be sent to every executor.
+#: Rows, or elements of their arrays, up to which a table may be sent to every executor.
 SMALL_ROWS = 1_000_000
 PROBES = [sum(1 << bit for bit in bits) for n in range(PROBED_BITS + 1) for bits in combinations(range(BLOCK_BITS), n)]
 
@@ -69,9 +69,13 @@ def block(fingerprint: Column, number: int) -> Column:
     return F.shiftrightunsigned(fingerprint, BLOCK_BITS * number).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
 
 
-def small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if it is proven small."""
-    return F.broadcast(table) if table.count() <= SMALL_ROWS else table
+def small(table: DataFrame, parts: Column | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it is proven small.
+
+    ``parts`` counts the elements of each row where rows differ in size.
+    """
+    size = table.agg(F.sum(F.lit(1) if parts is None else parts)).first()[0] or 0
+    return F.broadcast(table) if size <= SMALL_ROWS else table
 
 
 def stored(table: DataFrame) -> DataFrame:
@@ -104,18 +108,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     """
     items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= WORDS).distinct()
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
-    windows = small(stored(item_windows(texts, items)))
+    windows = small(stored(item_windows(texts, items)), F.size("windows"))
     placed = texts.join(windows, "doc_id").select("doc_id", "words", F.explode("windows").alias("window"))
     passage = F.slice("words", F.col("window.start") + 1, F.col("window.size"))
     marked = placed.select("doc_id", "window.*", passage.alias("words")).withColumn("shingles", weighted_shingles(F.col("words")))
     marked = stored(marked.select("doc_id", "start", "size", F.size("words").alias("n_words"), "shingles", simhash(F.col("shingles")).alias("print")))
 
-    index = items.select("item_id", F.size("words").alias("size"), weighted_shingles(F.col("words")).alias("item_shingles"))
-    index = index.withColumn("item_print", simhash(F.col("item_shingles")))
+    known = items.select("item_id", F.size("words").alias("size"), weighted_shingles(F.col("words")).alias("item_shingles"))
+    known = stored(known.withColumn("item_print", simhash(F.col("item_shingles"))))
+    index = known
     probes = F.array(*(F.struct(F.lit(n).alias("block"), block(F.col("item_print"), n).alias("value")) for n in range(BLOCKS)))
     index = index.withColumn("at", F.explode(probes)).withColumn("probe", F.explode(F.array(*map(F.lit, PROBES))))
     value = F.col("at.value").bitwiseXOR(F.col("probe"))
-    index = small(stored(index.select("item_id", "size", "item_shingles", "item_print", F.col("at.block").alias("block"), value.alias("value"))))
+    index = small(stored(index.select("size", "item_print", F.col("at.block").alias("block"), value.alias("value")).distinct()))
 
     blocks = F.array(*(F.struct(F.lit(n).alias("block"), block(F.col("print"), n).alias("value")) for n in range(BLOCKS)))
     near = marked.withColumn("at", F.explode(blocks)).select("*", "at.*").drop("at").join(index, ["size", "block", "value"])
@@ -125,6 +130,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         F.array(*(F.when(F.bit_count(block(differ, n)) <= PROBED_BITS, F.lit(n)) for n in range(BLOCKS))), lambda n: n.isNotNull()
     ))
     near = near.where((F.bit_count(differ) <= RADIUS) & (F.col("block") == first))
+    near = near.join(small(known, F.size("item_shingles")), ["size", "item_print"])
     shared = F.size(F.array_intersect("shingles", "item_shingles"))
     alike = shared / (F.size("shingles") + F.size("item_shingles") - shared)
     leaks = near.select("doc_id", "item_id", "start", "n_words", alike.alias("similarity")).where(F.col("similarity") >= similarity)
@@ -132,3 +138,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     return leaks.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("first_word"), "best.n_words"
     )
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, all columns, that hold no benchmark item; rows without a doc_id stay."""
+    leaks = small(stored(find_leaks(docs, benchmark).select("doc_id").distinct()))
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

@@ -29,18 +29,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document to token ids and decode them again; digests of both."""
-    return bpe.encoding_digests(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    return bpe.encoding_digests(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed a context of 1,024 tokens."""
-    return counts.token_counts(_table(spark, folder, "documents"), _tokenizer_file("byte_bpe_50k.json"))
+    return counts.token_counts(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

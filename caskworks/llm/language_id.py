@@ -28,6 +28,8 @@ SAMPLE_DOCS = 2000
 #: Bits of a byte that no context of a language has seen.
 UNSEEN_BITS = 8.0
 UNKNOWN = "und"
+#: Bits over those of plain bytes that a text in a known language may take.
+SLACK_BITS = 64.0
 
 
 class ContextTrees:
@@ -153,3 +155,16 @@ def predict_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFr
     trees = train(docs.where(~held_out()), sample_docs)
     found = identify(docs, trees)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
+    """The documents in a language that the labelled ones teach, with it as their ``lang``.
+
+    Rejected are texts without letters, null ones too, and texts that even the best tree
+    codes worse than plain bytes, by more than SLACK_BITS.
+    """
+    names = docs.columns
+    found = identify(docs, train(docs, sample_docs), tuple(names))
+    excess = (F.col("bits_per_byte") - UNSEEN_BITS) * F.octet_length("text")
+    kept = found.where((F.col("lang_pred") != UNKNOWN) & (excess <= SLACK_BITS))
+    return kept.withColumn("lang", F.col("lang_pred")).select(names)

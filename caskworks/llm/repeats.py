@@ -278,3 +278,10 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
     """Words, removed words and SHA-256 of the kept words of every document."""
     found = remove_repeats(docs, layout=False)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, with ``text`` and ``n_chars`` as they are without repeats."""
+    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
+    found = remove_repeats(docs, keep=others).withColumnRenamed("kept_text", "text")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskworks.llm.components import components
@@ -186,3 +186,15 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) -> D
     groups = distinct.join(found, F.col("node") == F.col("linked"), "left")
     groups = groups.select("print", F.coalesce("component", "node").alias("component_id"))
     return marked.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) -> DataFrame:
+    """The document with the smallest doc_id of each group of near duplicates, all columns.
+
+    Of repeated rows of a document one stays; rows without a doc_id all stay.
+    """
+    groups = near_duplicates(docs, words, bits)
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) == 1
+    rest = docs.join(copies, "doc_id", "left_anti").withColumn("_first", first | F.col("doc_id").isNull())
+    return rest.where("_first").select(docs.columns)
