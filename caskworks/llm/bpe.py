@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from caskworks.llm.pretokens import pretokens
 
 #: Entries of each memo; a full memo starts anew.
-MEMO_SIZE = 300_000
+MEMO_SIZE = 250_000
 #: Longer pre-tokens are encoded each time they occur.
 MEMO_PIECE = 64
 #: Rows in each Arrow batch that the tasks return.

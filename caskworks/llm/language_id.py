@@ -163,8 +163,8 @@ def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Dat
     Rejected are texts without letters, null ones too, and texts that even the best tree
     codes worse than plain bytes, by more than SLACK_BITS.
     """
-    names = docs.columns
-    found = identify(docs, train(docs, sample_docs), tuple(names))
-    excess = (F.col("bits_per_byte") - UNSEEN_BITS) * F.octet_length("text")
+    packed = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = identify(packed, train(docs, sample_docs), ("row",))
+    excess = (F.col("bits_per_byte") - UNSEEN_BITS) * F.octet_length("row.text")
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (excess <= SLACK_BITS))
-    return kept.withColumn("lang", F.col("lang_pred")).select(names)
+    return kept.select(*((F.col("lang_pred") if name == "lang" else F.col("row").getField(name)).alias(name) for name in docs.columns))

@@ -31,7 +31,7 @@ PREFIXES = (1, 2, 4, 8)
 #: Documents, on average, from which common prefixes are told.
 SAMPLE_DOCS = 2000
 #: Words whose suffixes a task compares and packs at once, and removals it packs at once.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 500_000
 BLOCK_REMOVED = 2_000_000
 #: Groups for each shuffle partition of the session.
 GROUPS = 4
@@ -157,6 +157,9 @@ def removed_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
         def packed() -> Iterator[pa.RecordBatch]:
             if sum(len(ids) for ids, _ in removed):
                 ids, place = map(np.concatenate, zip(*removed))
+                # In order of document and place the numbers compress best.
+                order = np.lexsort((place, ids))
+                ids, place = ids[order], place[order]
                 yield grouped_rows(ids % groups, {"docs": ids, "places": place})
             removed.clear()
 
@@ -282,6 +285,7 @@ def repeat_digests(docs: DataFrame) -> DataFrame:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """The documents, all columns, with ``text`` and ``n_chars`` as they are without repeats."""
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    found = remove_repeats(docs, keep=others).withColumnRenamed("kept_text", "text")
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    packed = docs.select("doc_id", "text", F.struct(*(name for name in docs.columns if name not in ("text", "n_chars"))).alias("row"))
+    found = remove_repeats(packed, keep=("row",))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return found.select(*(new.get(name, F.col("row").getField(name)).alias(name) for name in docs.columns))

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caskworks.llm.packing import grouped_rows, numbers, planes
 from caskworks.llm.pretokens import pretokens
 from caskworks.llm.words import mix
 
@@ -70,16 +71,6 @@ def _splitter(specials: list[str]) -> Callable[[str], list[str]]:
     return split
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Bytes of equal weight side by side, which compresses runs of similar numbers well."""
-    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
-
-
-def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
-
-
 def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> DataFrame:
     """Distinct pre-tokens of each batch of documents, with the documents that hold them.
 
@@ -119,9 +110,9 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> D
                 (
                     int(g),
                     b"\xff".join([pieces[i] for i in by_group[a:b]]),
-                    _planes(held[a:b]),
-                    _planes(ids[ends[a] : ends[b]]),
-                    _planes(times[ends[a] : ends[b]]),
+                    planes(held[a:b]),
+                    planes(ids[ends[a] : ends[b]]),
+                    planes(times[ends[a] : ends[b]]),
                 )
                 for g, a, b in zip(present, cuts, cuts[1:])
             ]
@@ -172,22 +163,17 @@ def count_pieces(frequencies: DataFrame, definition: str, groups: int) -> DataFr
                 coded = tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
                 known.update(zip(new, map(len, coded)))
                 counts = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-                sums.add(_numbers(docs, np.int64), np.repeat(counts, _numbers(held, np.int32)) * _numbers(times, np.int32))
+                sums.add(numbers(docs, np.int64), np.repeat(counts, numbers(held, np.int32)) * numbers(times, np.int32))
         docs, tokens = sums.fold()
         group = (mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-        order = np.argsort(group, kind="stable")
-        present = np.flatnonzero(np.bincount(group, minlength=1))
-        cuts = np.searchsorted(group[order], np.append(present, groups))
-        made = [(int(g), _planes(docs[order[a:b]]), _planes(tokens[order[a:b]])) for g, a, b in zip(present, cuts, cuts[1:])]
-        if made:
-            columns = [pa.array(x, kind) for x, kind in zip(zip(*made), [pa.int32(), pa.binary(), pa.binary()])]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "docs", "tokens"])
+        if len(docs):
+            yield grouped_rows(group, {"docs": docs, "tokens": tokens})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = Sums()
         for batch in batches:
             for docs, tokens in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                sums.add(_numbers(docs, np.int64), _numbers(tokens, np.int64))
+                sums.add(numbers(docs, np.int64), numbers(tokens, np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums.fold()], ["doc_id", "n_tokens"])
 
     partial = frequencies.repartition("group").mapInArrow(count, "group int, docs binary, tokens binary")
