@@ -1,12 +1,12 @@
 """Aggregate expressions for money and quantities.
 
 Double sums depend on the order of addition, which differs with partitioning. Money is
-therefore accumulated exactly, to the micro-dollar: each value is split into whole
-dollars and micro-dollars, both summed as 64-bit integers (fixed-width aggregation
-buffers that stay inside generated code, unlike wide decimal buffers), and the two
-sums are combined into a decimal once per group, then rounded to cents half away
-from zero and returned as double. NaN, infinite and values of 1e12 or more in
-magnitude are skipped like NULL.
+therefore accumulated exactly, to the micro-dollar: each value is split into billions,
+whole dollars and micro-dollars, all summed as 64-bit integers (fixed-width aggregation
+buffers that stay inside generated code, unlike wide decimal buffers), and the sums are
+combined into a decimal once per group, then rounded to cents half away from zero and
+returned as double. NaN and infinite values are skipped like NULL; a finite value of 1e24
+or more fails the query by name instead of being left out.
 
 Values with up to six decimals (all money here has at most three) are summed exactly:
 below 1e9 the split is exact in double arithmetic, because the value differs from its
@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 # Exact decimal form of a money value: six decimal places, values below 1e22.
 MONEY_ACCUMULATOR = T.DecimalType(28, 6)
-# Per-line money values are split into whole dollars and micro-dollars.
+# Money values are split into billions, whole dollars and micro-dollars.
 MICROS = 1_000_000
-_LINE_LIMIT = 1e12
-_FAST_LIMIT = 1e9
+BILLION = 1_000_000_000
+_LARGEST = 1e24
+_LARGE = T.DecimalType(30, 6)
 _RESULT = T.DecimalType(38, 6)
 
 
@@ -38,36 +39,44 @@ def exact_value(value: Column | str) -> Column:
     return _col(value).try_cast(MONEY_ACCUMULATOR)
 
 
-def _dollars_and_micros(value: Column | str) -> tuple[Column, Column]:
+def _parts(value: Column | str) -> tuple[Column, Column, Column]:
+    """Billions, whole dollars and micro-dollars that add up to the value."""
     v = _col(value).cast(T.DoubleType())
-    valid = ~F.isnan(v) & (F.abs(v) < _LINE_LIMIT)
-    fast = F.abs(v) < _FAST_LIMIT
-    whole_fast = F.floor(v)
-    micros_fast = F.floor((v - whole_fast) * MICROS + 0.5)
-    d = v.try_cast(T.DecimalType(18, 6))
-    whole_slow = F.floor(d)
-    micros_slow = (d - whole_slow) * MICROS
-    whole = F.when(valid, F.when(fast, whole_fast).otherwise(whole_slow)).cast(T.LongType())
-    micros = F.when(valid, F.when(fast, micros_fast).otherwise(micros_slow)).cast(T.LongType())
-    return whole, micros
+    size = F.abs(v)
+    valid = ~F.isnan(v) & (size < float("inf"))
+    small = size < BILLION
+    whole = F.floor(v)
+    micros = F.floor((v - whole) * MICROS + 0.5)
+    too_large = F.raise_error(F.concat(F.lit("money value too large to sum: "), v.cast("string"))).cast(T.LongType())
+    billions = F.when(size < _LARGEST, F.floor(v / BILLION).cast(T.LongType())).otherwise(too_large)
+    rest = v.try_cast(_LARGE) - F.floor(v / BILLION).try_cast(T.DecimalType(16, 0)) * F.lit(BILLION).cast(T.DecimalType(10, 0))
+    rest_whole = F.floor(rest)
+    rest_micros = (rest - rest_whole) * MICROS
+
+    def split(if_small: Column, if_large: Column) -> Column:
+        return F.when(valid, F.when(small, if_small).otherwise(if_large)).cast(T.LongType())
+
+    return split(F.lit(0), billions), split(whole, rest_whole), split(micros, rest_micros)
+
+
+def _combined(billions: Column, whole: Column, micros: Column) -> Column:
+    large = F.sum(billions).cast(T.DecimalType(19, 0)) * F.lit(BILLION).cast(T.DecimalType(10, 0))
+    small = F.sum(whole).cast(_RESULT) + F.sum(micros).cast(_RESULT) / F.lit(MICROS).cast(T.DecimalType(7, 0))
+    return (large + small).cast(_RESULT)
 
 
 def exact_sum(value: Column | str) -> Column:
     """Exact sum of a double money column as ``decimal(38,6)``; NULL when nothing is left.
 
-    Skips NULL, NaN, infinite and out-of-range values. Usable inside ``agg``.
+    Skips NULL, NaN and infinite values. Usable inside ``agg``.
     """
-    whole, micros = _dollars_and_micros(value)
-    return F.sum(whole).cast(_RESULT) + F.sum(micros).cast(_RESULT) / F.lit(MICROS).cast(T.DecimalType(7, 0))
+    return _combined(*_parts(value))
 
 
 def exact_weighted_sum(value: Column | str, weight: Column | str) -> Column:
     """Exact sum of ``value * weight`` for an integer ``weight`` (such as a copy count)."""
-    whole, micros = _dollars_and_micros(value)
     w = _col(weight).cast(T.LongType())
-    return F.sum(whole * w).cast(_RESULT) + F.sum(micros * w).cast(_RESULT) / F.lit(MICROS).cast(
-        T.DecimalType(7, 0)
-    )
+    return _combined(*(part * w for part in _parts(value)))
 
 
 def to_cents(value: Column | str, scale: int = 2) -> Column:

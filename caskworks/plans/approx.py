@@ -57,7 +57,7 @@ def approx_median_invoice_by_store(lines: DataFrame) -> DataFrame:
 
 
 def stratified_line_sample(
-    lines: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 20000, ceiling: float = 0.05
+    lines: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 20000
 ) -> DataFrame:
     """About ``fraction`` of each store's lines, drawn within the store.
 
@@ -65,15 +65,16 @@ def stratified_line_sample(
     line's content, so the same seed and input give the same sample under any
     partitioning (exact copies of a line share a draw). Independent coin flips would let a
     store's sample size wander by several standard deviations across many stores, so
-    each store gets its own cut-off instead: draws below ``ceiling`` are counted in
-    fine buckets per store (an aggregate of at most ``buckets`` rows per store), the
+    each store gets its own cut-off instead: draws below five times the
+    fraction are counted in fine buckets per store (an aggregate of at most ``buckets`` rows per store), the
     cut-off is the bucket edge whose running count lies closest to ``fraction`` of the
     store's lines, and lines with ``u`` below their store's cut-off are kept. Only
-    bucket counts and one cut-off per store are shuffled; lines never are.
+    bucket counts, cut-offs and lines with draws that low can be shuffled.
     """
     bits = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]), F.lit(1 << 53))
     drawn = lines.withColumn("_u", bits.cast("double") / float(1 << 53))
-    width = ceiling / buckets
+    ceiling = min(1.0, 5 * fraction)
+    width = ceiling / buckets or 1.0
     per_store = drawn.groupBy("store_number").agg(F.count(F.lit(1)).alias("_n"))
     hist = (
         drawn.where(F.col("_u") < ceiling)
@@ -88,5 +89,5 @@ def stratified_line_sample(
     # Keeping nothing is also a candidate cut, with error equal to the target.
     cut = F.when(F.col("_best._target") < F.col("_best._err"), F.lit(0.0)).otherwise((F.col("_best._b") + 1) * width)
     cuts = best.select("store_number", cut.alias("_cut"))
-    kept = drawn.join(cuts, "store_number", "left").where(F.col("_u") < F.coalesce(F.col("_cut"), F.lit(0.0)))
+    kept = drawn.where(F.col("_u") < ceiling).join(cuts, "store_number", "left").where(F.col("_u") < F.coalesce(F.col("_cut"), F.lit(0.0)))
     return kept.select(*lines.columns)

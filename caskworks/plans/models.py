@@ -15,7 +15,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import exact_sum
@@ -176,47 +176,42 @@ def store_similarity(lines: DataFrame, groups: DataFrame, k: int = 3, block_size
 # Forecasting -------------------------------------------------------------------------------
 
 
-def weekly_sales_forecast(
-    lines: DataFrame, horizon: int = 8, history_weeks: int = 26, damping: float = 0.25
-) -> DataFrame:
-    """Each store's sales for the next ``horizon`` weeks: recent level plus a damped trend.
-
-    Weekly totals per store are taken over the store's last ``history_weeks`` weeks
-    (fewer for a young store), weeks without sales counting as 0. The forecast is the
-    window's mean plus ``damping`` times its least-squares slope, projected from the
-    window's centre and floored at 0. On held-out quarters of the sales history this
-    had a lower absolute error than the undamped trend (about 0.63 against 0.68 of
-    actual sales) and than plain means. The fit needs only per-store sums, one
-    aggregate over weekly totals.
+def weekly_sales_forecast(lines: DataFrame, horizon: int = 8, memory: float = 0.925, damping: float = 0.25) -> DataFrame:
+    """Each store's sales for the ``horizon`` weeks after the last week in the data.
+
+    The whole history of a store counts, from its first week to the last one of all
+    stores, weeks without sales as 0; a week weighs ``memory`` times as much as the one
+    after it. The forecast is the weighted mean plus ``damping`` times the weighted
+    least-squares slope, projected from the mean week and floored at 0. The fit needs only
+    per-store sums, one aggregate over weekly totals.
     """
     weekly = lines.groupBy("store_number", F.date_trunc("week", "sale_date").cast("date").alias("week")).agg(
         F.coalesce(exact_sum("sale_dollars"), F.lit(0)).cast("double").alias("y")
     )
-    span = weekly.groupBy("store_number").agg(F.min("week").alias("first_week"), F.max("week").alias("last_week"))
-    n = F.least(F.lit(history_weeks), (F.datediff("last_week", "first_week") / 7 + 1).cast("int"))
-    span = span.withColumn("n", n)
-    recent = weekly.join(span, "store_number").withColumn("age", (F.datediff("last_week", "week") / 7).cast("int"))
-    recent = recent.where(F.col("age") < F.col("n"))
-    fit = recent.groupBy("store_number", "last_week", "n").agg(
-        F.sum("y").alias("sy"), F.sum(-F.col("age") * F.col("y")).alias("sxy")
-    )
-    # The week grid x = -(n-1) .. 0 is complete, so its sums have closed forms.
-    nn = F.col("n").cast("double")
-    sx = -nn * (nn - 1) / 2
-    sxx = (nn - 1) * nn * (2 * nn - 1) / 6
-    den = nn * sxx - sx * sx
-    slope = F.when(den != 0, (nn * F.col("sxy") - sx * F.col("sy")) / den).otherwise(0.0)
-    fit = fit.select("store_number", "last_week", (F.col("sy") / nn).alias("level"), slope.alias("slope"),
-                     ((nn - 1) / 2).alias("centre"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
-    forecast = F.greatest(
-        F.col("level") + damping * F.col("slope") * (F.col("weeks_ahead") + F.col("centre")), F.lit(0.0)
+    last_week = lines.agg(F.date_trunc("week", F.max("sale_date")).cast("date")).scalar()
+    x = -F.datediff(F.col("last_week"), F.col("week")) / 7
+    weight = F.pow(F.lit(memory), -x)
+    fit = (
+        weekly.withColumn("last_week", last_week)
+        .groupBy("store_number", "last_week")
+        .agg((-F.min(x)).cast("int").alias("age"), F.sum(weight * F.col("y")).alias("sy"), F.sum(weight * x * F.col("y")).alias("sxy"))
     )
+    # Silent weeks add nothing to the sums with sales, but count in those of the week grid.
+    grid = F.sequence(F.lit(0), F.col("age"))
+
+    def moment(power: int) -> Column:
+        return F.aggregate(grid, F.lit(0.0), lambda total, age: total + F.pow(F.lit(memory), age) * F.pow(-age, F.lit(power)))
+
+    fit = fit.select("*", moment(0).alias("s"), moment(1).alias("sx"), moment(2).alias("sxx"))
+    den = F.col("s") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(F.col("age") > 0, (F.col("s") * F.col("sxy") - F.col("sx") * F.col("sy")) / den).otherwise(0.0)
+    ahead = fit.select("*", slope.alias("slope"), F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("weeks_ahead"))
+    forecast = F.col("sy") / F.col("s") + damping * F.col("slope") * (F.col("weeks_ahead") - F.col("sx") / F.col("s"))
     return ahead.select(
         "store_number",
         F.col("weeks_ahead").cast("int").alias("weeks_ahead"),
         F.date_add("last_week", F.col("weeks_ahead") * 7).alias("week_start"),
-        F.round(forecast, 2).alias("forecast_sale_dollars"),
+        F.round(F.greatest(forecast, F.lit(0.0)), 2).alias("forecast_sale_dollars"),
     )
 
 

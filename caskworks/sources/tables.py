@@ -86,7 +86,8 @@ def write_table(
     table at it in one catalog update, so a reader sees either the old or the new
     content, never a partial one, and a rerun after a failed attempt leaves exactly
     the content of one clean run. Earlier folders are left in place for the caller's
-    retention policy. ``location`` must be shared storage.
+    retention policy. An overwrite with other columns or types is refused before anything
+    is written. ``location`` must be shared storage.
     """
     spark = df.sparkSession
     exists = spark.catalog.tableExists(name)
@@ -94,6 +95,11 @@ def write_table(
         raise ValueError(f"unsupported mode {mode!r}; use 'error' or 'overwrite'")
     if exists and mode in ("error", "errorifexists"):
         raise TableExistsError(f"table {name} already exists")
+    if exists:
+        held = [(f.name, f.dataType) for f in spark.read.table(name).schema]
+        new = [(f.name, f.dataType) for f in df.schema]
+        if held != new:
+            raise ValueError(f"table {name} has other columns than the new content; drop it or write to another name")
     version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
     df.write.format(format).options(**options).mode("errorifexists").save(version)
     quoted = ".".join(f"`{p}`" for p in name.split("."))

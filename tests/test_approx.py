@@ -2,6 +2,7 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from caskworks.plans import approx
@@ -65,3 +66,10 @@ def test_median_invoice_rank_bound(spark, small):
         assert r.invoice_count == n
         positions = [i + 1 for i, x in enumerate(vals) if x == r.approx_median]
         assert positions and min(abs(p - 0.5 * n) for p in positions) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("fraction", [0.0, 0.1, 0.5, 1.0])
+def test_stratified_sample_honours_any_fraction(spark, fraction):
+    lines = spark.range(8000).selectExpr("id", "id % 4 AS store_number")
+    counts = approx.stratified_line_sample(lines, fraction=fraction).groupBy("store_number").count().collect()
+    assert all(abs(row["count"] - 2000 * fraction) <= 20 for row in counts) and (len(counts) == 4) == (fraction > 0)

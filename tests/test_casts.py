@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from caskworks.functions.casts import lenient_double, lenient_int
 from caskworks.functions.measures import magnitude_int
@@ -72,6 +73,18 @@ def test_exact_sum_matches_decimal_arithmetic(spark):
     for g in range(7):
         exact = sum(
             Decimal(repr(v)) for i, v in enumerate(values)
-            if i % 7 == g and v is not None and v == v and abs(v) < 1e12
+            if i % 7 == g and v is not None and v == v and abs(v) != float("inf")
         )
         assert got[g] == float(exact.quantize(Decimal("0.01"), rounding="ROUND_HALF_UP"))
+
+
+def test_large_money_is_summed_exactly(spark):
+    from caskworks.functions.aggregates import exact_sum, money_total
+
+    large = spark.createDataFrame([(2e12,), (5.0,), (-3.25e15,), (None,), (float("nan"),), (float("inf"),)], "v double")
+    assert large.where("v > 0").agg(money_total("v")).first()[0] == 2000000000005.0
+    assert large.agg(money_total("v")).first()[0] == -3.25e15 + 2e12 + 5
+    many = spark.range(12_000_000).select(F.lit(9e11).alias("v"))
+    assert many.agg(exact_sum("v")).first()[0] == 12_000_000 * 9 * 10**11
+    with pytest.raises(Exception, match="too large"):
+        spark.createDataFrame([(1e30,)], "v double").agg(exact_sum("v")).collect()

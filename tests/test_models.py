@@ -84,7 +84,8 @@ def test_forecast_beats_flat_history_mean_on_held_out_weeks(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.1/invoice_lines.parquet")
     cutoff = dt.date(2024, 10, 7)
     history = lines.where(F.col("sale_date") < F.lit(cutoff))
-    forecast = models.weekly_sales_forecast(history).where(F.col("week_start") >= F.lit(cutoff))
+    forecast = models.weekly_sales_forecast(history)
+    assert forecast.agg(F.min("week_start")).first()[0] == cutoff
     actual = (
         lines.where((F.col("sale_date") >= F.lit(cutoff)) & (F.col("sale_date") < F.lit(cutoff + dt.timedelta(weeks=8))))
         .groupBy("store_number", F.date_trunc("week", "sale_date").cast("date").alias("week_start"))
