@@ -16,7 +16,7 @@ import pyarrow as pa
 BASE = 0x9E6C63D0876A9A4B
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text hashed at once; a longer single text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 WHITE = np.zeros(256, bool)
 WHITE[[0x20, *range(0x09, 0x0E)]] = True

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import math
+import uuid
 
 import numpy as np
 
@@ -63,7 +64,7 @@ def test_texts_without_a_known_language_are_rejected(spark, small):
 def test_archives_give_every_page_back(spark):
     pages = [(5, "http://a/", "same"), (3, None, "same"), (3, None, "same"), (7, "http://b/\n", None), (8, "u", ""), (9, "v", "é" * 40000), (None, "w", "same"), (9, "v", "other")]
     table = spark.createDataFrame([(*page, 1) for page in pages], "page_id bigint, url string, html string, digest int")
-    folder = shared_work_dir(spark, "archive-test")
+    folder = shared_work_dir(spark, "caskworks", "archive-test", uuid.uuid4().hex)
     manifest = write_archive(table, folder, file_bytes=1000).collect()
     assert sum(row.records for row in manifest) == len(pages)
     rows = read_archive(spark, folder).collect()
