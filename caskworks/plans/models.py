@@ -106,13 +106,17 @@ def category_mix(lines: DataFrame, groups: DataFrame) -> DataFrame:
 def store_kmeans_by_category_mix(lines: DataFrame, groups: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
     """Cluster stores by the shares of their sales across category groups.
 
-    K-means runs until no centre moves more than the tolerance (or 100 iterations).
+    K-means runs until no centre moves more than the tolerance, however many rounds it takes.
     """
     mix = category_mix(lines, groups)
     total = F.aggregate("mix", F.lit(0.0), lambda a, v: a + F.abs(v))
     shares = mix.select("store_number", F.transform("mix", lambda v: v / total).alias("share"))
     data = shares.select("store_number", array_to_vector("share").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=100, tol=1e-6).fit(data)
+    rounds = 100
+    model = KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-6).fit(data)
+    while model.summary.numIter >= rounds:
+        rounds *= 4
+        model = KMeans(k=k, seed=seed, maxIter=rounds, tol=1e-6).fit(data)
     out = model.transform(data).select("store_number", F.col("prediction").cast("int").alias("cluster"))
     return out
 
@@ -130,7 +134,8 @@ def _block_top(pdf, k):
         return pd.DataFrame({"store_number": [], "similar_store": [], "similarity": []})
     a = np.vstack(left["unit"].to_numpy())
     b = np.vstack(right["unit"].to_numpy())
-    sims = a @ b.T
+    # Stores with proportional mixes tie, whatever the last bits of their products.
+    sims = np.minimum(np.round(a @ b.T, 12), 1.0)
     ls = left["store_number"].to_numpy()
     rs = right["store_number"].to_numpy()
     sims[ls[:, None] == rs[None, :]] = -np.inf

@@ -31,7 +31,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         parts.append(
             per_value.agg(
                 F.lit(name).alias("column_name"),
-                F.sum("n").cast("bigint").alias("row_count"),
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("row_count"),
                 F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("null_count"),
                 F.count("v").cast("bigint").alias("distinct_count"),
             )

@@ -302,7 +302,7 @@ def markup_by_category(lines: DataFrame) -> DataFrame:
 def sales_spike_days(lines: DataFrame, lookback_days: int = 28, min_days: int = 10, sigmas: float = 3.0) -> DataFrame:
     """Store days whose sales exceed the mean of the store's previous ``lookback_days`` by ``sigmas`` deviations."""
     daily = lines.groupBy("store_number", "sale_date").agg(
-        _zero_if_null(exact_sum("sale_dollars")).cast("double").alias("day_sale_dollars")
+        to_cents(_zero_if_null(exact_sum("sale_dollars"))).alias("day_sale_dollars")
     )
     day_no = F.datediff(F.col("sale_date"), F.lit("1970-01-01"))
     baseline = Window.partitionBy("store_number").orderBy(day_no).rangeBetween(-lookback_days, -1)

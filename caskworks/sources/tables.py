@@ -48,12 +48,12 @@ def read_table(
 ) -> DataFrame:
     """Read a whole table, with no filter, keeping its own schema and rows.
 
-    ``name`` alone reads a catalog table or view. Otherwise ``format`` and ``options``
+    ``name`` without a format or path reads a catalog table or view, with any options. Otherwise ``format`` and ``options``
     are passed through unchanged to the data source (Parquet by default), with
     ``path`` as its location when given.
     """
-    if name is not None and format is None and path is None and not options:
-        return spark.read.table(name)
+    if name is not None and format is None and path is None:
+        return spark.read.options(**options).table(name)
     reader = spark.read.format(format or "parquet").options(**options)
     if name is not None:
         reader = reader.option("table", name)

@@ -89,3 +89,24 @@ def test_csv_report_names_a_missing_header(spark):
     spark.createDataFrame([(t,) for t in cut], "line_text string").coalesce(1).write.text(folder)
     with pytest.raises(MissingColumnsError, match="vendor_number"):
         csv_report(spark, folder)
+
+
+def test_empty_table_has_a_profile_with_zero_rows(spark):
+    from caskworks.plans.quality import column_profile
+
+    rows = column_profile(spark.createDataFrame([], "a int, b string")).collect()
+    assert [tuple(row) for row in rows] == [("a", 0, 0, 0), ("b", 0, 0, 0)]
+
+
+def test_named_table_is_read_with_options(spark):
+    spark.range(3).createOrReplaceTempView("numbers_to_read")
+    assert read_table(spark, "numbers_to_read", mergeSchema="true").count() == 3
+
+
+def test_overwrite_with_other_columns_is_refused(spark):
+    name = f"t_{uuid.uuid4().hex}"
+    location = _where(spark, name)
+    write_table(spark.sql("SELECT 1 AS k, 2 AS v"), name, location=location)
+    with pytest.raises(ValueError, match="other columns"):
+        write_table(spark.sql("SELECT 1 AS k, 3 AS w"), name, location=location, mode="overwrite")
+    assert spark.read.table(name).collect() == [(1, 2)]
