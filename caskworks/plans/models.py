@@ -64,7 +64,9 @@ def store_closure_classifier(lines: DataFrame, stores: DataFrame, test_mod: int
     stores' status labels train the logistic regression.
     """
     labelled = stores.select("store_number", (F.col("store_status") == "I").cast("double").alias("label"))
-    data = store_activity_features(lines, stores).join(labelled, "store_number")
+    ensure_checkpoint_dir(lines.sparkSession)
+    # One row per store; stored, as fitting and scoring read it many times.
+    data = store_activity_features(lines, stores).join(labelled, "store_number").checkpoint()
     data = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(data)
     is_test = (F.col("store_number") % test_mod) == 0
     train, test = data.where(~is_test), data.where(is_test)
@@ -89,8 +91,10 @@ def category_mix(lines: DataFrame, groups: DataFrame) -> DataFrame:
     """Per store: signed sales per category group (unknown codes form one extra group).
 
     Returns ``store_number`` and ``mix``, an array ordered by group name, skipping
-    stores whose vector is all zero.
+    stores whose vector is all zero. The result is checkpointed, so callers that read it
+    several times read the lines once.
     """
+    ensure_checkpoint_dir(lines.sparkSession)
     per_cat = lines.groupBy("store_number", "category").agg(exact_sum("sale_dollars").alias("_s"))
     labelled = per_cat.join(groups.select("category", "category_group"), "category", "left").withColumn(
         "category_group", F.coalesce("category_group", F.lit(UNKNOWN_GROUP))
@@ -100,7 +104,7 @@ def category_mix(lines: DataFrame, groups: DataFrame) -> DataFrame:
     pivoted = labelled.groupBy("store_number").pivot("category_group", names).agg(F.sum("_s"))
     mix = F.array(*[F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("double") for n in names])
     vec = pivoted.select("store_number", mix.alias("mix"))
-    return vec.where(F.exists("mix", lambda v: v != 0))
+    return vec.where(F.exists("mix", lambda v: v != 0)).checkpoint()
 
 
 def store_kmeans_by_category_mix(lines: DataFrame, groups: DataFrame, k: int = 5, seed: int = 42) -> DataFrame:
@@ -238,7 +242,8 @@ def item_store_recommendations(
     the whole catalogue. Most stores finish in the first round, so no store is scored
     against every item unless it stocks nearly all of them.
     """
-    stocked = lines.groupBy("store_number", "item_number").agg(F.count(F.lit(1)).alias("n"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    stocked = lines.groupBy("store_number", "item_number").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     ratings = stocked.select(
         F.col("store_number").cast("int").alias("store"),
         F.col("item_number").cast("int").alias("item"),
@@ -246,7 +251,6 @@ def item_store_recommendations(
     )
     als = ALS(rank=rank, implicitPrefs=True, userCol="store", itemCol="item", ratingCol="rating", seed=seed,
               maxIter=10, regParam=reg, coldStartStrategy="drop")
-    ensure_checkpoint_dir(lines.sparkSession)
     model = als.fit(ratings)
     n_items = model.itemFactors.count()
     pending = model.userFactors.select(F.col("id").alias("store"))
