@@ -7,6 +7,8 @@ are spread over keys. Accuracy settings are chosen to meet stated error bounds.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -57,13 +59,14 @@ def approx_median_invoice_by_store(lines: DataFrame) -> DataFrame:
 
 
 def stratified_line_sample(
-    lines: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 20000
+    lines: DataFrame, fraction: float = 0.01, seed: int = 17, buckets: int = 20000, place: Sequence[str] = ()
 ) -> DataFrame:
     """About ``fraction`` of each store's lines, drawn within the store.
 
     Every line gets a seeded uniform draw ``u``: a 64-bit hash of the seed and the
     line's content, so the same seed and input give the same sample under any
-    partitioning (exact copies of a line share a draw). Independent coin flips would let a
+    partitioning. Exact copies of a line share a draw, unless the columns ``place`` tell
+    where each is stored; these are left out of the result. Independent coin flips would let a
     store's sample size wander by several standard deviations across many stores, so
     each store gets its own cut-off instead: draws below five times the
     fraction are counted in fine buckets per store (an aggregate of at most ``buckets`` rows per store), the
@@ -90,4 +93,4 @@ def stratified_line_sample(
     cut = F.when(F.col("_best._target") < F.col("_best._err"), F.lit(0.0)).otherwise((F.col("_best._b") + 1) * width)
     cuts = best.select("store_number", cut.alias("_cut"))
     kept = drawn.where(F.col("_u") < ceiling).join(cuts, "store_number", "left").where(F.col("_u") < F.coalesce(F.col("_cut"), F.lit(0.0)))
-    return kept.select(*lines.columns)
+    return kept.select(*(name for name in lines.columns if name not in place))

@@ -217,18 +217,20 @@ def cumulative_sales_ytd(lines: DataFrame) -> DataFrame:
 def rollup_county_city_store(lines: DataFrame) -> DataFrame:
     """Sales and lines at store, city, county and grand-total levels in one result.
 
-    Lines are first reduced to one row per (county, city, store); the rollup then
-    expands only those rows into their four levels.
+    Lines are first reduced to one row per (county, city, store); only those rows are then
+    totalled per level. The grand total is there even if there are no lines.
     """
     finest = lines.groupBy("county", "city", "store_number").agg(
         exact_sum("sale_dollars").alias("_s"), F.count(F.lit(1)).alias("_n")
     )
-    level = F.grouping("county") + F.grouping("city") + F.grouping("store_number")
-    return finest.rollup("county", "city", "store_number").agg(
-        level.cast("int").alias("level"),
+    totals = [
         to_cents(F.sum("_s")).alias("total_sale_dollars"),
-        F.sum("_n").cast("bigint").alias("line_count"),
-    )
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("line_count"),
+    ]
+    keys = [F.col("county"), F.col("city"), F.col("store_number")]
+    level = F.grouping("county") + F.grouping("city") + F.grouping("store_number")
+    levels = finest.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(level.cast("int").alias("level"), *totals)
+    return levels.unionByName(finest.agg(F.lit(3).alias("level"), *totals), allowMissingColumns=True)
 
 
 def pivot_category_by_year(

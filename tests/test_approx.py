@@ -73,3 +73,9 @@ def test_stratified_sample_honours_any_fraction(spark, fraction):
     lines = spark.range(8000).selectExpr("id", "id % 4 AS store_number")
     counts = approx.stratified_line_sample(lines, fraction=fraction).groupBy("store_number").count().collect()
     assert all(abs(row["count"] - 2000 * fraction) <= 20 for row in counts) and (len(counts) == 4) == (fraction > 0)
+
+
+def test_stored_copies_of_a_line_are_drawn_one_by_one(spark):
+    copies = spark.range(5000).selectExpr("id AS row_index", "7 AS store_number")
+    sample = approx.stratified_line_sample(copies, fraction=0.01, place=["row_index"])
+    assert sample.columns == ["store_number"] and abs(sample.count() - 50) <= 22

@@ -84,3 +84,10 @@ def test_filter_on_a_key_reaches_the_scan(spark, small):
 
     plan = _plan(jobs.daily_store_sales(spark, small).where(F.col("store_number") == 2001))
     assert "PushedFilters: [IsNotNull(store_number), EqualTo(store_number,2001)]" in plan
+
+
+def test_rollup_of_no_lines_is_a_grand_total(spark, small):
+    from caskworks.plans.sales import rollup_county_city_store
+
+    lines = spark.read.parquet(f"{small}/invoice_lines.parquet")
+    assert [tuple(row) for row in rollup_county_city_store(lines.limit(0)).collect()] == [(None, None, None, 3, None, 0)]
