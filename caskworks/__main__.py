@@ -25,7 +25,7 @@ def available_jobs() -> dict:
         name: fn
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "folder"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"]
     }
 
 

@@ -144,19 +144,15 @@ def table_report(spark: SparkSession, folder: str) -> DataFrame:
     return summary.table_report(spark, LINES, k=20)
 
 
-def load_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the summary to a new table and read it back."""
-    name = f"store_item_summary_{uuid.uuid4().hex[:12]}"
+def load_table(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    """Write the summary to table ``name``, by default one of a new name, and read it back."""
+    name = name or f"store_item_summary_{uuid.uuid4().hex[:12]}"
     return summary.load_table(_lines(spark, folder), name, location=_run_dir(spark, name))
 
 
-def rerun_summary_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Summary load run twice in overwrite mode; the table holds one clean copy."""
-    name = f"store_item_summary_{uuid.uuid4().hex[:12]}"
-    location = _run_dir(spark, name)
-    lines = _lines(spark, folder)
-    summary.load_table(lines, name, location=location, mode="overwrite")
-    return summary.load_table(lines, name, location=location, mode="overwrite")
+def rerun_summary_load(spark: SparkSession, folder: str, name: str = "store_item_summary_reloaded") -> DataFrame:
+    """Load the summary into table ``name`` again; whatever an earlier run left is replaced."""
+    return summary.load_table(_lines(spark, folder), name, location=_run_dir(spark, name), mode="overwrite")
 
 
 # Analyst questions -------------------------------------------------------------------
@@ -203,14 +199,14 @@ def distinct_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Split lines into a clean and a quarantine folder in one pass; return the verdicts."""
+    """Split lines into a clean and a quarantine table in one pass; return the verdicts."""
     from caskworks.plans import quality
 
-    target = _run_dir(spark, "validated_lines")
-    checked = quality.validate_lines(_lines(spark, folder))
-    checked.write.partitionBy("is_valid").parquet(target)
-    stored = spark.read.parquet(target)
-    return quality.validation_verdicts(stored.withColumn("is_valid", stored["is_valid"].cast("boolean")))
+    run = uuid.uuid4().hex[:12]
+    stored = quality.split_lines(
+        _lines(spark, folder), f"clean_lines_{run}", f"quarantined_lines_{run}", _run_dir(spark, "validated_lines")
+    )
+    return quality.validation_verdicts(stored)
 
 
 def lines_missing_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,7 +483,8 @@ def stratified_line_sample(spark: SparkSession, folder: str) -> DataFrame:
     """One percent of each store's lines."""
     from caskworks.plans import approx
 
-    return approx.stratified_line_sample(_lines(spark, folder))
+    stored = _lines(spark, folder).select("*", "_metadata.file_name", "_metadata.row_index")
+    return approx.stratified_line_sample(stored, place=("file_name", "row_index"))
 
 
 def catalog_current_version(spark: SparkSession, folder: str) -> DataFrame:

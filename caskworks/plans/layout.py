@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskworks.plans.summary import enrich_lines, typed_lines
@@ -21,20 +21,15 @@ def write_partitioned_lines(lines: DataFrame, path: str, max_records_per_file: i
     enriched = enrich_lines(typed_lines(lines, keep=("invoice_and_item_number", "sale_date"))).withColumns(
         {"sale_year": F.year("sale_date"), "sale_month": F.month("sale_date")}
     )
-    spark: SparkSession = lines.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            enriched.repartitionByRange("sale_year", "sale_month", "invoice_and_item_number")
-            .write.mode("overwrite")
-            .option("maxRecordsPerFile", max_records_per_file)
-            .partitionBy("sale_year", "sale_month")
-            .parquet(path)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    written = spark.read.parquet(path)
+    (
+        enriched.repartitionByRange("sale_year", "sale_month", "invoice_and_item_number")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", max_records_per_file)
+        .partitionBy("sale_year", "sale_month")
+        .parquet(path)
+    )
+    written = lines.sparkSession.read.schema(enriched.schema).parquet(path)
     return written.groupBy(
         F.col("sale_year").cast("int").alias("sale_year"), F.col("sale_month").cast("int").alias("sale_month")
     ).agg(F.count(F.lit(1)).alias("line_count"))

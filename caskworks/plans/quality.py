@@ -90,6 +90,22 @@ def validate_lines(lines: DataFrame, id_columns: tuple[str, ...] = ("invoice_and
     return checked.withColumn("is_valid", F.size("bad_columns") == 0)
 
 
+def split_lines(lines: DataFrame, clean: str, quarantine: str, location: str) -> DataFrame:
+    """Write valid lines to table ``clean`` and the others to table ``quarantine``.
+
+    Both are written in one pass to a new folder ``location``. Returns all lines as stored,
+    with the columns of :func:`validate_lines`.
+    """
+    spark = lines.sparkSession
+    checked = validate_lines(lines)
+    checked.write.partitionBy("is_valid").parquet(location)
+    columns = checked.drop("is_valid").schema
+    for name, folder in ((clean, "is_valid=true"), (quarantine, "is_valid=false")):
+        spark.catalog.createTable(name, path=f"{location}/{folder}", source="parquet", schema=columns)
+    valid = spark.read.table(clean).withColumn("is_valid", F.lit(True))
+    return valid.unionByName(spark.read.table(quarantine).withColumn("is_valid", F.lit(False)))
+
+
 def validation_verdicts(checked: DataFrame) -> DataFrame:
     """The identifying columns and the verdict of :func:`validate_lines`."""
     return checked.select("invoice_and_item_number", "loaded_at", "is_valid", "bad_columns")

@@ -104,7 +104,7 @@ def csv_report(spark: SparkSession, path: str, k: int = 20, **options) -> DataFr
 
 
 def load_table(
-    lines: DataFrame, name: str, *, location: str, mode: str = "error", **options
+    lines: DataFrame, name: str, *, location: str | None = None, mode: str = "error", **options
 ) -> DataFrame:
     """Write the full, unsorted summary to table ``name`` and return the table read back.
 

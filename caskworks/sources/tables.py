@@ -74,7 +74,7 @@ def write_table(
     df: DataFrame,
     name: str,
     *,
-    location: str,
+    location: str | None = None,
     format: str = "parquet",
     mode: str = "error",
     **options,
@@ -88,11 +88,18 @@ def write_table(
     the content of one clean run. Earlier folders are left in place for the caller's
     retention policy. An overwrite with other columns or types is refused before anything
     is written. ``location`` must be shared storage.
+
+    Without a ``location`` the data source ``format`` stores the table itself, as warehouse
+    connectors do: it gets the name as option ``table``, with ``options`` and the mode, and
+    how a stopped or repeated write ends is up to it.
     """
     spark = df.sparkSession
-    exists = spark.catalog.tableExists(name)
     if mode not in ("error", "errorifexists", "overwrite"):
         raise ValueError(f"unsupported mode {mode!r}; use 'error' or 'overwrite'")
+    if location is None:
+        df.write.format(format).options(**options).option("table", name).mode(mode).save()
+        return read_table(spark, name, format=format, **options)
+    exists = spark.catalog.tableExists(name)
     if exists and mode in ("error", "errorifexists"):
         raise TableExistsError(f"table {name} already exists")
     if exists:

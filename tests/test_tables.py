@@ -1,6 +1,9 @@
+import json
+import os
 import uuid
 
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 
 from caskworks.plans.summary import load_table
 from caskworks.sources.tables import TableExistsError, read_table, write_table
@@ -110,3 +113,75 @@ def test_overwrite_with_other_columns_is_refused(spark):
     with pytest.raises(ValueError, match="other columns"):
         write_table(spark.sql("SELECT 1 AS k, 3 AS w"), name, location=location, mode="overwrite")
     assert spark.read.table(name).collect() == [(1, 2)]
+
+
+class ShelfWriter(DataSourceWriter):
+    def __init__(self, folder, overwrite):
+        self.folder, self.overwrite = folder, overwrite
+
+    def write(self, rows):
+        with open(f"{self.folder}/{uuid.uuid4().hex}.new", "w") as file:
+            json.dump([list(row) for row in rows], file)
+        return WriterCommitMessage()
+
+    def commit(self, messages):
+        names = os.listdir(self.folder)
+        if self.overwrite:
+            for name in names:
+                if name.endswith(".json"):
+                    os.rename(f"{self.folder}/{name}", f"{self.folder}/{name}.old")
+        for name in names:
+            if name.endswith(".new"):
+                os.rename(f"{self.folder}/{name}", f"{self.folder}/{name[:-4]}.json")
+
+
+class ShelfReader(DataSourceReader):
+    def __init__(self, folder):
+        self.folder = folder
+
+    def read(self, partition):
+        for name in os.listdir(self.folder):
+            if name.endswith(".json"):
+                with open(f"{self.folder}/{name}") as file:
+                    yield from map(tuple, json.load(file))
+
+
+class Shelf(DataSource):
+    """A connector that knows its tables by name and not by path."""
+
+    @classmethod
+    def name(cls):
+        return "shelf"
+
+    def schema(self):
+        return "k int, v string"
+
+    def folder(self):
+        assert "path" not in self.options
+        return f"{self.options['store']}/{self.options['table']}"
+
+    def reader(self, schema):
+        return ShelfReader(self.folder())
+
+    def writer(self, schema, overwrite):
+        os.makedirs(self.folder(), exist_ok=True)
+        return ShelfWriter(self.folder(), overwrite)
+
+
+def test_connector_without_a_path_stores_the_table(spark, tmp_path):
+    spark.dataSource.register(Shelf)
+    for value in ("a", "b"):
+        df = spark.createDataFrame([(1, value)], "k int, v string")
+        stored = write_table(df, "kept", format="shelf", mode="overwrite", store=str(tmp_path))
+        assert stored.collect() == [(1, value)]
+
+
+def test_summary_reload_replaces_what_a_stopped_run_left(spark, small):
+    from caskworks import jobs
+
+    name = f"s_{uuid.uuid4().hex}"
+    whole = jobs.load_table(spark, small, name)
+    rows = {tuple(row) for row in whole.collect()}
+    write_table(whole.limit(3), name, location=_where(spark, name), mode="overwrite")
+    again = jobs.rerun_summary_load(spark, small, name)
+    assert again.count() == len(rows) and {tuple(row) for row in again.collect()} == rows

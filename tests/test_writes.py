@@ -89,3 +89,17 @@ def test_csv_to_table_load_writes_lines_and_summary(spark):
     key = lambda t: tuple((x is None, str(x)) for x in t)
     want = sorted((tuple(r) for r in store_item_summary(golden.frame(spark), ordered=False).collect()), key=key)
     assert sorted((tuple(r) for r in summary.collect()), key=key) == want
+
+
+def test_lines_are_split_into_a_clean_and_a_quarantine_table(spark):
+    lines = golden.frame(spark).withColumns({"invoice_and_item_number": F.lit("INV-1"), "loaded_at": F.current_timestamp()})
+    for rows, valid, bad in ((lines, 7, 5), (lines.where("note = 'plain line'"), 1, 0), (lines.limit(0), 0, 0)):
+        run = uuid.uuid4().hex
+        stored = quality.split_lines(rows, f"clean_{run}", f"bad_{run}", _path(spark, "split"))
+        assert (spark.read.table(f"clean_{run}").count(), spark.read.table(f"bad_{run}").count()) == (valid, bad)
+        assert stored.where("is_valid").count() == valid and stored.count() == valid + bad
+
+
+def test_partitioned_write_of_no_lines_has_no_partitions(spark, small):
+    lines = spark.read.parquet(f"{small}/invoice_lines.parquet").limit(0)
+    assert write_partitioned_lines(lines, _path(spark, "partitioned")).collect() == []
