@@ -180,12 +180,20 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) -> D
     if bits > MOST_BITS:
         raise ValueError(f"the index finds fingerprints within {MOST_BITS} bits, not {bits}")
     ensure_checkpoint_dir(docs.sparkSession)
-    marked = fingerprints(docs, words).checkpoint()
-    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("node"))
-    found = components(links(distinct.where("node IS NOT NULL"), bits)).withColumnRenamed("node", "linked")
+    marked = fingerprints(docs, words).withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    # Copies of a common text share a fingerprint. Their rows are dealt to so many slots that none
+    # holds more than an even share of all rows; few fingerprints can exceed that share.
+    share = marked.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    distinct = marked.groupBy("print").agg(F.min("doc_id").alias("node"), F.ceil(F.count("*") / share).alias("slots"))
+    found = components(links(distinct.where("node IS NOT NULL").select("print", "node"), bits)).withColumnRenamed("node", "linked")
     groups = distinct.join(found, F.col("node") == F.col("linked"), "left")
-    groups = groups.select("print", F.coalesce("component", "node").alias("component_id"))
-    return marked.join(groups, "print").select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    slots = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1))
+    groups = groups.select("print", F.coalesce("component", "node").alias("component_id"), slots.alias("slot"))
+    common = F.broadcast(distinct.where("slots > 1").select("print", "slots"))
+    dealt = marked.join(common, "print", "left").withColumn("slot", F.coalesce(F.pmod("row", "slots"), F.lit(0)))
+    return dealt.join(groups, ["print", "slot"]).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
+    )
 
 
 def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) -> DataFrame:
@@ -196,5 +204,6 @@ def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) ->
     groups = near_duplicates(docs, words, bits)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
     first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) == 1
-    rest = docs.join(copies, "doc_id", "left_anti").withColumn("_first", first | F.col("doc_id").isNull())
-    return rest.where("_first").select(docs.columns)
+    known = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").withColumn("_first", first)
+    # Rows without a doc_id stay where they are, since they would all meet in one task.
+    return known.where("_first").select(docs.columns).union(docs.where("doc_id IS NULL"))

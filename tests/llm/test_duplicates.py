@@ -56,6 +56,13 @@ def test_one_document_of_each_group_stays(spark):
     assert one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_copies_of_a_common_text_each_get_one_row(spark):
+    texts = [words(7, 30)] * 300 + [words(100 + i, 30) for i in range(40)]
+    found = near_duplicates(documents(spark, texts)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(340))
+    assert all(row.component_id == (0 if row.doc_id < 300 else row.doc_id) for row in found)
+
+
 def without(texts, window):
     seen, kept = set(), []
     for text in texts:
