@@ -1,17 +1,20 @@
 """Split raw CSV text lines into records without collecting a file in one place.
 
 Input is one row per physical line: ``(file_name, line_no, line_text)``. A quoted field
-may hold line breaks, so a record can span lines; it continues while the number of
-quote characters seen since the file start is odd. That count is a running sum along
-each file, which would put a whole file into one task if computed with a plain window.
-Instead the sum is built in two levels: lines are cut into chunks of consecutive line
-numbers, chunk totals are summed along the file (a window over few rows per file),
-and each line adds its running sum inside its chunk to its chunk's offset. The same
-two-level scheme carries the start line of the open record across chunk borders.
-
-Field counts need no record text either: a line contributes the commas that lie
-outside quotes, which follow from its quote state at the start of the line, and a
-record's field count is one more than the sum over its lines.
+may hold line breaks, so a record can span lines. A quote opens a field only at the
+field's start; elsewhere (``5" bottle``) it is ordinary text, as for the CSV reader.
+
+Whether a line starts inside a quoted field depends on all lines before it. Each line is
+therefore read both ways, which tells how it ends for either start. A line either ends the
+same way whatever its start, keeps the state or swaps it, so the state at any line follows
+from the last line of the first kind and the number of swaps since. Both are running
+values along the file. A plain window would put a whole file into one task, so they are
+built in two levels: lines are cut into chunks of consecutive line numbers, chunk values
+are combined along the file (a window over few rows per file), and each line adds its
+value inside its chunk. The same scheme carries the start line of the open record.
+
+Field counts need no record text either: a line contributes the commas that lie outside
+quotes, and a record's field count is one more than the sum over its lines.
 """
 
 from __future__ import annotations
@@ -23,19 +26,17 @@ from pyspark.sql import functions as F
 CHUNK_LINES = 1 << 16
 
 
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+# A quoted field with the separator before it. A field still open at the line's end is told
+# apart by the second group, its opening quote.
+QUOTED_FIELD = r'(^|,)(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|(")[^"]*+(?:""[^"]*+)*+\z)'
+OPEN_AT_END = r'(?:^|,)"\z'
 
 
-def _outside_commas(text: Column, starts_inside: Column) -> Column:
-    """Commas that are not inside a quoted field, given the quote state at line start."""
-    parts = F.split(text, '"', -1)
-    outside = F.filter(parts, lambda part, i: ((i + starts_inside) % 2) == 0)
-    return F.aggregate(
-        outside,
-        F.lit(0),
-        lambda acc, part: acc + (F.length(part) - F.length(F.regexp_replace(part, ",", ""))),
-    )
+def _unquoted(text: Column, starts_inside: Column | bool) -> Column:
+    """A line without its quoted fields; one left open at the end leaves its opening quote."""
+    inside = starts_inside if isinstance(starts_inside, Column) else F.lit(starts_inside)
+    whole = F.concat(F.when(inside, '"').otherwise(""), F.coalesce(text, F.lit("")))
+    return F.regexp_replace(whole, QUOTED_FIELD, "$1$2")
 
 
 def _running(lines: DataFrame, value: str, keys: list[str], order: str, how: str, out: str) -> DataFrame:
@@ -57,11 +58,18 @@ def _running(lines: DataFrame, value: str, keys: list[str], order: str, how: str
 
 def line_states(lines: DataFrame) -> DataFrame:
     """Per line: whether it starts inside a quoted field, and the start line of its record."""
-    df = lines.select("file_name", "line_no", "line_text").withColumn(
-        "_quotes", _quote_count(F.col("line_text")) % 2
-    )
-    df = _running(df, "_quotes", ["file_name"], "line_no", "sum", "_quotes_before")
-    df = df.withColumn("starts_inside", (F.col("_quotes_before") % 2).cast("int")).drop("_quotes", "_quotes_before")
+    text = F.col("line_text")
+    outside, inside = (_unquoted(text, start).rlike(OPEN_AT_END).cast("int") for start in (False, True))
+    df = lines.select("file_name", "line_no", "line_text", outside.alias("_outside"), inside.alias("_inside"))
+    df = df.withColumn("_swaps", (F.col("_outside") > F.col("_inside")).cast("int"))
+    df = _running(df, "_swaps", ["file_name"], "line_no", "sum", "_swapped")
+    # The lowest bit is the state that this line would need at the file's start to end as it does.
+    origin = (F.col("_outside") + F.col("_swapped")) % 2
+    df = df.withColumn("_fixed", F.when(F.col("_outside") == F.col("_inside"), F.col("line_no") * 2 + origin))
+    df = _running(df, "_fixed", ["file_name"], "line_no", "max", "_last_fixed")
+    state = (F.coalesce(F.col("_last_fixed"), F.lit(0)) + F.col("_swapped")) % 2
+    df = df.withColumn("starts_inside", state.cast("int"))
+    df = df.drop("_outside", "_inside", "_swaps", "_swapped", "_fixed", "_last_fixed")
     starts_record = (F.col("starts_inside") == 0) & (F.col("line_text") != "")
     df = df.withColumn("_start", F.when(starts_record, F.col("line_no")))
     df = _running(df, "_start", ["file_name"], "line_no", "max", "_open_start")
@@ -76,7 +84,7 @@ def split_records(lines: DataFrame, header_line: int = 1) -> DataFrame:
     Empty lines outside quotes hold no record.
     """
     states = line_states(lines).where(F.col("first_line").isNotNull())
-    states = states.withColumn("_commas", _outside_commas(F.col("line_text"), F.col("starts_inside")))
+    states = states.withColumn("_commas", F.regexp_count(_unquoted(F.col("line_text"), F.col("starts_inside") == 1), F.lit(",")))
     records = states.groupBy("file_name", "first_line").agg(
         (F.sum("_commas") + 1).cast("int").alias("field_count")
     )

@@ -8,7 +8,7 @@ from caskworks.sources.csvfiles import read_csv
 from caskworks.sources.csvrecords import CHUNK_LINES, split_records
 
 # Made-up export lines: a quoted comma, a doubled quote, a line break inside quotes,
-# an empty line, a short record and a long one.
+# an empty line, a short record, a long one and a quote inside an unquoted field.
 TEXT_LINES = [
     "a,b,c",
     '1,"x, y",3',
@@ -19,6 +19,10 @@ TEXT_LINES = [
     "4,,6",
     "5,only",
     "6,7,8,9",
+    '7,5" bottle,8',
+    '8,"a, ""b""',
+    '5" c",9',
+    "9,10,11",
 ]
 
 
@@ -29,7 +33,8 @@ def _lines_df(spark, lines, file_name="f1.csv"):
 def test_split_records_counts_fields(spark):
     recs = split_records(_lines_df(spark, TEXT_LINES)).orderBy("first_line").collect()
     assert [(r.first_line, r.field_count, r.is_malformed) for r in recs] == [
-        (2, 3, False), (3, 3, False), (4, 3, False), (7, 3, False), (8, 2, True), (9, 4, True)
+        (2, 3, False), (3, 3, False), (4, 3, False), (7, 3, False), (8, 2, True), (9, 4, True),
+        (10, 3, False), (11, 3, False), (13, 3, False),
     ]
 
 
@@ -39,8 +44,10 @@ def test_reader_matches_split(spark):
     df = read_csv(spark, folder)
     rows = [tuple(r) for r in df.collect()]
     assert df.columns == ["a", "b", "c"]
-    assert rows == [("1", "x, y", "3"), ("2", 'say "hi"', "4"), ("3", "two\nlines", "5"), ("4", None, "6"),
-                    ("5", "only", None), ("6", "7", "8")]
+    assert rows[:7] == [("1", "x, y", "3"), ("2", 'say "hi"', "4"), ("3", "two\nlines", "5"), ("4", None, "6"),
+                        ("5", "only", None), ("6", "7", "8"), ("7", '5" bottle', "8")]
+    # A field with text after its closing quote has no defined value, but ends at the next comma.
+    assert [(a, c) for a, _, c in rows[7:]] == [("8", "9"), ("9", "11")]
 
 
 def test_records_across_chunk_borders(spark):
