@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from caskworks.llm.words import mix
-
 
 def ending_grams(data: np.ndarray, offsets: np.ndarray, longest: int) -> np.ndarray:
     """For each byte, the code of the ``longest`` bytes that end there, the last one lowest.
@@ -61,9 +59,3 @@ class Lookup:
             rows[wrong] = self.rows[at[wrong]]
             wrong = wrong[(self.keys[at[wrong]] != keys[wrong]) & (rows[wrong] != self.missing)]
         return rows
-
-
-def buckets(grams: np.ndarray, length: int, bits: int) -> np.ndarray:
-    """Bucket of each gram of ``length`` bytes among ``2 ** bits``."""
-    kept = grams & np.uint64((1 << 8 * length) - 1)
-    return (mix(kept + np.uint64(length << 56)) >> np.uint64(64 - bits)).astype(np.int64)

@@ -4,7 +4,8 @@ URLs that a rule allows or blocks teach two variable-order Markov models, one of
 and one of rejected URLs. The probability of a byte after up to four others is smoothed
 towards that after one byte less. A URL's score is the difference of its log-likelihoods
 under the two models, divided by its length; the cut-off between allowing and blocking is
-calibrated on labelled URLs that the models have not seen.
+calibrated on labelled URLs that the models have not seen. The counts of both models are
+exact and stay in Spark tables, which grow with the URLs.
 """
 
 from __future__ import annotations
@@ -13,20 +14,22 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caskworks.llm.bytegrams import buckets, ending_grams, per_text
+from caskworks.llm.bytegrams import ending_grams, per_text
 from caskworks.llm.words import text_slices
+from caskworks.sources.tables import ensure_checkpoint_dir
 
 ALLOW, BLOCK = "allow", "block"
 #: Host, start of the path, verdict.
 Rule = tuple[str, str, str]
 #: Bytes of a gram: the longest context and the byte after it.
 GRAM = 5
-#: Counts are kept in 2 ** BITS buckets for each length, so the models have a fixed size.
-BITS = 17
+#: Up to 2 ** PART_BITS rows look up their grams together.
+PART_BITS = 12
 #: Weight of the shorter context, in observations.
 SMOOTHING = 2.0
 #: One labelled URL in HELD_OUT is kept from the models to calibrate the cut-off.
@@ -57,58 +60,80 @@ def matching_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Co
     return rule, verdict
 
 
-class UrlModels:
-    """Smoothed Markov models of allowed and of blocked URLs, over hashed counts."""
+def gram_counts(urls: DataFrame) -> DataFrame:
+    """The distinct grams of each ``part`` of the URLs, one for every byte of a URL.
 
-    def __init__(self, length: np.ndarray, bucket: np.ndarray, label: np.ndarray, counts: np.ndarray) -> None:
-        # Row 2m holds the grams of m bytes, row 2m + 1 the contexts of m bytes.
-        self.counts = np.zeros((2 * GRAM + 1, 1 << BITS, 2), np.float32)
-        self.counts[length, bucket, label] = counts
-
-    def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Log-likelihood of each text as allowed less that as blocked, per byte."""
-        grams = ending_grams(data, offsets, GRAM)
-        chance = np.full((len(data), 2), 1 / 256)
-        for length in range(1, GRAM + 1):
-            seen = self.counts[2 * length, buckets(grams, length, BITS)]
-            context = self.counts[2 * length - 1, buckets(grams >> np.uint64(8), length - 1, BITS)]
-            chance = (seen + SMOOTHING * chance) / (np.maximum(context, seen) + SMOOTHING)
-        logs = np.log(chance)
-        return per_text(logs[:, 0] - logs[:, 1], offsets) / np.maximum(np.diff(offsets), 1)
-
-
-def train(labelled: DataFrame) -> UrlModels:
-    """Count the grams of all rows of ``url`` and ``verdict``; both are not null."""
+    ``allowed`` and ``blocked`` count those in URLs whose ``lesson`` is that verdict; a gram
+    that is only in other URLs has 0 of both.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocked = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, _, data, offsets in text_slices(batch.column(0)):
-                grams = ending_grams(data, offsets, GRAM)
-                label = np.repeat(blocked[first : first + len(offsets) - 1], np.diff(offsets))
-                for row in range(1, 2 * GRAM + 1):
-                    at = buckets(grams, row // 2, BITS) if row % 2 == 0 else buckets(grams >> np.uint64(8), row // 2, BITS)
-                    keys, counts = np.unique(at * 2 + label, return_counts=True)
-                    rows = [np.full(len(keys), row), keys // 2, keys % 2, counts]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in rows], ["length", "bucket", "label", "n"])
-
-    urls = labelled.select("url", (F.col("verdict") == BLOCK).alias("blocked"))
-    grams = urls.mapInArrow(run, "length bigint, bucket bigint, label bigint, n bigint")
-    counts = grams.groupBy("length", "bucket", "label").agg(F.sum("n").alias("n")).toArrow()
-    return UrlModels(*(counts[name].to_numpy() for name in counts.column_names))
-
-
-def with_scores(urls: DataFrame, models: UrlModels) -> DataFrame:
-    """Add ``score`` to rows that have a ``url``; an empty or null one scores 0."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)
-    place, names = urls.columns.index("url"), [*urls.columns, "score"]
+            parts = batch.column(0).to_numpy()
+            lessons = [pc.equal(batch.column(2), verdict).fill_null(False).to_numpy(zero_copy_only=False) for verdict in (ALLOW, BLOCK)]
+            for first, last, data, offsets in text_slices(batch.column(1)):
+                codes, sizes = ending_grams(data, offsets, GRAM).astype(np.int64), np.diff(offsets)
+                part = np.repeat(parts[first:last], sizes)
+                taught = [np.repeat(lesson[first:last], sizes) for lesson in lessons]
+                for number in np.unique(part):
+                    here = part == number
+                    grams, at = np.unique(codes[here], return_inverse=True)
+                    counts = [np.bincount(at[lesson[here]], minlength=len(grams)) for lesson in taught]
+                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (np.full(len(grams), number), grams, *counts)], ["part", "gram", "allowed", "blocked"])
+
+    found = urls.select("part", "url", "lesson").mapInArrow(run, "part bigint, gram bigint, allowed bigint, blocked bigint")
+    return found.groupBy("part", "gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+
+
+def pair_chances(grams: DataFrame) -> DataFrame:
+    """Chance of a byte after one other in allowed and in blocked URLs, for all 65,536 pairs."""
+    found = grams.groupBy(F.expr("gram & 65535").alias("pair")).agg(F.sum("allowed"), F.sum("blocked")).toArrow()
+    pair, *counts = (column.to_numpy() for column in found.columns)
+    seen = np.zeros((1 << 16, 2))
+    seen[pair] = np.stack(counts, axis=1)
+    seen = seen.reshape(256, 256, 2)
+    alone = (seen.sum(axis=0) + SMOOTHING / 256) / (seen.sum(axis=(0, 1)) + SMOOTHING)
+    chance = ((seen + SMOOTHING * alone) / (seen.sum(axis=1, keepdims=True) + SMOOTHING)).reshape(-1, 2)
+    table = pa.table({"pair": np.arange(1 << 16), "allowed_chance": chance[:, 0], "blocked_chance": chance[:, 1]})
+    return grams.sparkSession.createDataFrame(table)
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``gain`` of each gram: log-chance of its last byte in allowed URLs less that in blocked ones."""
+    grams = counts.groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+    # All longer contexts of a byte end in the same two bytes, so one exchange serves every sum.
+    grams = grams.join(F.broadcast(pair_chances(counts)), F.expr("gram & 65535") == F.col("pair")).selectExpr(
+        "*", "gram & 255 AS last", "shiftright(gram, 8) & 65535 AS near", "shiftright(gram, 24) & 255 AS third", "shiftright(gram, 32) AS fourth"
+    ).repartition("near")
+    for context in (["near"], ["near", "third"], ["near", "third", "fourth"]):
+        before, whole = Window.partitionBy(*context), Window.partitionBy(*context, "last")
+        grams = grams.withColumns({
+            f"{kind}_chance": (F.sum(kind).over(whole) + SMOOTHING * F.col(f"{kind}_chance")) / (F.sum(kind).over(before) + SMOOTHING)
+            for kind in ("allowed", "blocked")
+        })
+    return grams.select("gram", (F.log("allowed_chance") - F.log("blocked_chance")).alias("gain"))
+
+
+def with_scores(urls: DataFrame) -> DataFrame:
+    """Add ``score``, learned from the rows with a ``lesson``; an empty or null ``url`` scores 0.
+
+    Each ``part`` of the rows meets the scores of its own distinct grams, so a gram that all
+    URLs have is looked up once for a part and no task holds the whole model.
+    """
+    counts = gram_counts(urls)
+    gains = counts.select("part", "gram").join(gram_scores(counts), "gram")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shared.value.score(data, offsets) for _, _, data, offsets in text_slices(batch.column(place))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores or [np.zeros(0)]))], names)
+    def run(rows: pa.Table, gains: pa.Table) -> pa.Table:
+        order = np.argsort(gains["gram"].to_numpy())
+        grams, gain = gains["gram"].to_numpy()[order], gains["gain"].to_numpy()[order]
+        scores = [np.zeros(0)]
+        for _, _, data, offsets in text_slices(pa.concat_arrays(rows["url"].chunks)):
+            found = gain[np.searchsorted(grams, ending_grams(data, offsets, GRAM).astype(np.int64))] if len(data) else np.zeros(0)
+            scores.append(per_text(found, offsets) / np.maximum(np.diff(offsets), 1))
+        return rows.append_column("score", pa.array(np.concatenate(scores)))
 
-    return urls.mapInArrow(run, T.StructType([*urls.schema.fields, T.StructField("score", T.DoubleType())]))
+    schema = T.StructType([*urls.schema.fields, T.StructField("score", T.DoubleType())])
+    return urls.groupBy("part").cogroup(gains.groupBy("part")).applyInArrow(run, schema)
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -148,11 +173,14 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     judged = pages.select("page_id", url.alias("url"), host.alias("host"), path.alias("path")).select(
         "*", rule.alias("rule"), verdict.alias("verdict")
     )
-    labelled = judged.where("verdict IS NOT NULL").select("url", "verdict")
     unseen = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    models = train(labelled.where(~unseen))
-    cut = calibrate(with_scores(labelled.where(unseen), models))
-    scored = with_scores(judged, models)
+    ensure_checkpoint_dir(pages.sparkSession)
+    # Parts follow the order in which rows are read, which only a stored copy keeps.
+    judged = judged.withColumns({
+        "lesson": F.when(~unseen, F.col("verdict")), "part": F.shiftright(F.monotonically_increasing_id(), PART_BITS)
+    }).checkpoint()
+    scored = with_scores(judged).drop("url", "part").checkpoint()
+    cut = calibrate(scored.where("verdict IS NOT NULL AND lesson IS NULL"))
     free = F.col("rule").isNull()
     told = F.when(F.col("score") >= cut, ALLOW).otherwise(BLOCK)
     return scored.select(

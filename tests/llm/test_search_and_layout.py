@@ -3,7 +3,10 @@
 import base64
 import hashlib
 import math
+import random
+import string
 import uuid
+from collections import Counter
 
 import numpy as np
 
@@ -105,3 +108,28 @@ def test_url_rules_and_models(spark):
         assert found[i].rule == rule and found[i].verdict in ([verdict] if verdict else ["allow", "block"])
     assert (found[0].host, found[0].path, found[4].path, found[6].host) == ("a.example.net", "/en/x", "", "")
     assert filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_scores_follow_exact_counts_of_many_grams(spark):
+    # Made-up URLs of random letters: far more different grams than short tables of real ones have.
+    pick = random.Random(4)
+    urls = [f"http://{kind}/{''.join(pick.choices(string.ascii_letters + string.digits, k=60))}" for kind in ("a.org/fr", "b.net", "c.com") for _ in range(1500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string").repartition(3)
+    found = {row.page_id: row.score for row in filter_urls(pages, [("org", "/fr/", "allow"), ("net", "/", "block")]).collect()}
+    unseen = {row.page_id for row in pages.where("pmod(xxhash64(url), 5) = 0").collect()}
+    seen, before = [Counter(), Counter()], [Counter(), Counter()]
+    grams = lambda url: [[("\0" * 4 + url)[i + 5 - size : i + 5] for size in range(1, 6)] for i in range(len(url))]
+    for i, url in enumerate(urls[:3000]):
+        if i not in unseen:
+            for gram in (gram for sizes in grams(url) for gram in sizes):
+                seen[i >= 1500][gram] += 1
+                before[i >= 1500][len(gram), gram[:-1]] += 1
+    assert len(seen[0] | seen[1]) > 1 << 17
+    for i in range(3000, 3100):
+        score = 0.0
+        for sizes in grams(urls[i]):
+            chance = [1 / 256, 1 / 256]
+            for gram in sizes:
+                chance = [(seen[k][gram] + 2 * chance[k]) / (before[k][len(gram), gram[:-1]] + 2) for k in (0, 1)]
+            score += math.log(chance[0] / chance[1])
+        assert math.isclose(found[i], score / len(urls[i]), abs_tol=1e-9)
