@@ -150,7 +150,13 @@ class Searches:
             scores = np.hstack([self.scores[who[better]], scores[better]])
             found = np.hstack([self.found[who[better]], np.broadcast_to(ids, (len(better), len(ids)))])
             found[scores == np.iinfo(np.int64).min] = np.iinfo(np.int64).max
-            best = np.lexsort((found, -scores.astype(np.float64) if self.top < 1 << 52 else ~scores), axis=1)[:, : self.k]
+            best = np.lexsort((found, -scores.astype(np.float64) if self.top < 1 << 52 else ~scores), axis=1)
+            scores, found = np.take_along_axis(scores, best, 1), np.take_along_axis(found, best, 1)
+            # A vector stored again takes no second place; left in, it would crowd out others.
+            again = np.zeros(scores.shape, bool)
+            again[:, 1:] = (scores[:, 1:] == scores[:, :-1]) & (found[:, 1:] == found[:, :-1])
+            scores[again], found[again] = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+            best = np.argsort(again, axis=1, kind="stable")[:, : self.k]
             self.scores[who[better]] = np.take_along_axis(scores, best, 1)
             self.found[who[better]] = np.take_along_axis(found, best, 1)
 
@@ -213,7 +219,8 @@ def top_products(vectors: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
     to the smaller vec_id, and a query with fewer than ``k`` others gets all of them. Left
     out are rows without a vec_id, vectors that are null, empty or hold null, non-finite or
     over 25-bit components, and vectors of another length than most. A repeated query row is
-    answered once; repeated vectors are each found. Other columns are ignored.
+    answered once, and a row that is stored repeatedly is found once; equal vectors of
+    different ids are each found. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)

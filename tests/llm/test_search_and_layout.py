@@ -40,6 +40,12 @@ def test_largest_products_equal_brute_force(spark):
     assert top_products(table.limit(0)).count() == 0
 
 
+def test_rows_stored_repeatedly_take_one_place(spark):
+    rows = [(0, [1.0, 0.0])] * 2 + [(1, [9.0, 0.0])] * 30 + [(i, [float(10 - i), 1.0]) for i in range(2, 9)]
+    found = top_products(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), k=5).collect()
+    assert sorted((row.rank, row.vec_id) for row in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     found = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL").collect()
