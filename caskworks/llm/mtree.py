@@ -31,14 +31,16 @@ CELL, PAGE = 4096, 128
 PIVOTS = 1024
 FRAGMENT = 20_000
 
-POINT = "vec_id bigint, point binary, norm bigint"
+POINT = "vec_id bigint, point binary, norm bigint, size bigint"
+#: Squared lengths from here on are refused, as inner products might not fit 64 bits.
+LONGEST = 9.2e18
 STATE = "query_id bigint, point binary, home bigint, found array<bigint>, scores array<bigint>"
 
 
 def integer_points(vectors: DataFrame) -> DataFrame:
-    """``floor(64 * x)`` of each component, packed, and the squared length.
+    """``floor(64 * x)`` of each component, packed, the squared length and the number of components.
 
-    Leaves out vectors that are null, empty or hold a null, non-finite or over 25-bit value.
+    Leaves out vectors that are null, empty or hold a null or non-finite value.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,17 +50,28 @@ def integer_points(vectors: DataFrame) -> DataFrame:
                 values = vector.values
                 if values is None or not len(values) or values.null_count:
                     continue
-                values = np.floor(SCALE * values.to_numpy(zero_copy_only=False).astype(np.float64))
-                if np.isfinite(values).all() and np.abs(values).max() < 1 << 31:
+                values = values.to_numpy(zero_copy_only=False).astype(np.float64)
+                if np.isfinite(values).all():
+                    values = np.floor(SCALE * values)
+                    if values @ values >= LONGEST:
+                        raise OverflowError(f"vector {vec_id} is too long: its inner products may not fit 64 bits")
                     values = values.astype(np.int64)
-                    rows.append((vec_id, values.astype(np.int32).tobytes(), int(values @ values)))
+                    rows.append((vec_id, pack(values), int(values @ values), len(values)))
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), [pa.int64(), pa.binary(), pa.int64()])], ["vec_id", "point", "norm"])
+                yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(zip(*rows), [pa.int64(), pa.binary(), pa.int64(), pa.int64()])], ["vec_id", "point", "norm", "size"])
 
     return vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).mapInArrow(run, POINT)
 
 
+def pack(values: np.ndarray) -> bytes:
+    """32-bit components, or 64-bit ones and one more byte where those are too narrow."""
+    return values.astype(np.int32).tobytes() if np.abs(values).max() < 1 << 31 else values.tobytes() + b"w"
+
+
 def matrix(points: list[bytes]) -> np.ndarray:
+    """Packed points of one number of components, as rows."""
+    if any(len(point) % 4 for point in points):
+        return np.array([np.frombuffer(point[:-1], np.int64) if len(point) % 4 else np.frombuffer(point, np.int32) for point in points], np.float64)
     return np.frombuffer(b"".join(points), np.int32).reshape(len(points), -1).astype(np.float64)
 
 
@@ -83,7 +96,8 @@ class Tree:
         to_routing = distances(points, routing, top)
         page = to_routing.argmin(axis=1)
         order = np.lexsort((ids, page))
-        self.ids, self.points, page = ids[order], points[order].astype(np.int32), page[order]
+        self.ids, self.points, page = ids[order], points[order], page[order]
+        self.points = self.points.astype(np.int32 if np.abs(points).max() < 1 << 31 else np.int64)
         self.to_page = to_routing[order, page]
         used, self.starts = np.unique(page, return_index=True)
         self.ends = np.append(self.starts[1:], len(page))
@@ -111,7 +125,9 @@ class Searches:
     def farthest(self, who: np.ndarray) -> np.ndarray:
         """Distance beyond which a vector scores below the worst kept, with room for rounding."""
         worst = self.scores[who, -1].astype(np.float64)
-        return np.sqrt(np.maximum(self.reach[who] * (1 + 1e-9) + 1e-3 - 2 * np.maximum(worst, -self.reach[who]), 0))
+        least = np.sqrt(np.maximum(self.reach[who] * (1 + 1e-9) + 1e-3 - 2 * np.maximum(worst, -self.reach[who]), 0))
+        # Short distances between long vectors are off by up to the root of a rounding error.
+        return least + 1e-6 * np.sqrt(self.reach[who])
 
     def away(self, who: np.ndarray, routing: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(self.reach[who, None] - 2 * self.points[who] @ routing.T, 0))
@@ -216,21 +232,29 @@ def top_products(vectors: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
 
     Queries are the rows whose vec_id is divisible by ``every``. Returns query_id, rank from
     1, vec_id and score, the inner product of the components as ``floor(64 * x)``; ties go
-    to the smaller vec_id, and a query with fewer than ``k`` others gets all of them. Left
-    out are rows without a vec_id, vectors that are null, empty or hold null, non-finite or
-    over 25-bit components, and vectors of another length than most. A repeated query row is
-    answered once, and a row that is stored repeatedly is found once; equal vectors of
-    different ids are each found. Other columns are ignored.
+    to the smaller vec_id, and a query with fewer than ``k`` others gets all of them. Vectors
+    are compared with those of as many components. Left out are rows without a vec_id and
+    vectors that are null, empty or hold null or non-finite components; a vector whose inner
+    products may not fit 64 bits is an error. A repeated query row is answered once, and a
+    row that is stored repeatedly is found once; equal vectors of different ids are each
+    found. Other columns are ignored.
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
     points = integer_points(vectors.where("vec_id IS NOT NULL")).checkpoint()
-    sizes = points.groupBy(F.octet_length("point").alias("size")).agg(F.count("*").alias("n"), F.max("norm").alias("top"))
-    usual = sizes.orderBy(F.desc("n"), F.desc("size")).first()
-    if usual is None:
-        return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
-    points, top = points.where(F.octet_length("point") == usual["size"]), usual["top"]
-    chosen = points.orderBy(F.xxhash64("vec_id")).limit(min(PIVOTS, usual["n"] // (CELL // 2) + 1)).collect()
+    sizes = points.groupBy("size").agg(F.count("*").alias("n"), F.max("norm").alias("top")).orderBy("size").collect()
+    pairs = spark.createDataFrame([], "query_id bigint, vec_id bigint, score bigint")
+    for size, n, top in sizes:
+        pairs = pairs.union(best_pairs(points.where(F.col("size") == size), n, top, k, every))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def best_pairs(points: DataFrame, n: int, top: int, k: int, every: int) -> DataFrame:
+    """For each query at least its ``k`` best among ``n`` points of one number of components."""
+    spark = points.sparkSession
+    chosen = points.orderBy(F.xxhash64("vec_id")).limit(min(PIVOTS, n // (CELL // 2) + 1)).collect()
     pivots = matrix([row.point for row in chosen])
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -259,9 +283,6 @@ def top_products(vectors: DataFrame, k: int = 20, every: int = 20) -> DataFrame:
         trees.withColumn("place", F.explode(F.sequence(column, column + (lines - 1) * columns, F.lit(columns).cast("bigint")))),
         k, top, False,
     )
-    pairs = everywhere.select("query_id", F.explode(F.arrays_zip("found", "scores")).alias("x")).select(
+    return everywhere.select("query_id", F.explode(F.arrays_zip("found", "scores")).alias("x")).select(
         "query_id", F.col("x.found").alias("vec_id"), F.col("x.scores").alias("score")
     )
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = pairs.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")

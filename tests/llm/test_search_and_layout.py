@@ -9,6 +9,7 @@ import uuid
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from caskworks.llm.language_id import identify, keep_known_languages, predict_languages, train
 from caskworks.llm.mtree import top_products
@@ -46,6 +47,20 @@ def test_rows_stored_repeatedly_take_one_place(spark):
     assert sorted((row.rank, row.vec_id) for row in found) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
 
 
+def test_vectors_of_every_length_and_size_are_searched(spark):
+    pick = np.random.default_rng(3)
+    vectors = [pick.normal(size=8 if i % 3 else 4) * (2.0**23 if i % 5 == 0 else 1) for i in range(90)]
+    table = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    found = {(row.query_id, row.rank): (row.vec_id, row.score) for row in top_products(table, k=5, every=10).collect()}
+    whole = [[math.floor(64 * x) for x in vector] for vector in vectors]
+    for query in range(0, 90, 10):
+        scores = {i: sum(a * b for a, b in zip(whole[query], other)) for i, other in enumerate(whole) if i != query and len(other) == len(whole[query])}
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:5]
+        assert [found[query, rank] for rank in range(1, 6)] == best
+    with pytest.raises(Exception, match="vector 7 is too long"):
+        top_products(spark.createDataFrame([(7, [1e9])], "vec_id bigint, embedding array<double>"))
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     found = predict_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out AND lang IS NOT NULL").collect()
