@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskworks.llm import bpe, decontaminate, language_id, mtree, repeats, sharding, simhash, url_filter, warc
+from caskworks.llm import bpe, decontaminate, language_id, mtree, ranking, repeats, sharding, simhash, url_filter, warc
 from caskworks.llm import token_counts as counts
 from caskworks.sources.tables import shared_work_dir
 
@@ -85,3 +85,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product for every twentieth embedding."""
     return mtree.top_products(_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that fit the text of each benchmark item best."""
+    return ranking.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
