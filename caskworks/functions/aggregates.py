@@ -73,6 +73,11 @@ def exact_sum(value: Column | str) -> Column:
     return _combined(*_parts(value))
 
 
+def exact_sum_or_zero(value: Column | str) -> Column:
+    """Exact sum like :func:`exact_sum`, 0 when nothing is left to add."""
+    return F.coalesce(exact_sum(value), F.lit(0).cast(_RESULT))
+
+
 def exact_weighted_sum(value: Column | str, weight: Column | str) -> Column:
     """Exact sum of ``value * weight`` for an integer ``weight`` (such as a copy count)."""
     w = _col(weight).cast(T.LongType())

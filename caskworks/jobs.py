@@ -579,3 +579,72 @@ def store_monthly_margin(spark: SparkSession, folder: str) -> DataFrame:
     from caskworks.plans import margins
 
     return margins.store_monthly_margin(_lines(spark, folder))
+
+
+# Changes over time and between places ---------------------------------------------------------
+
+
+def store_closure_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of the three nearest stores before and after each closure."""
+    from caskworks.plans import closures
+
+    return closures.store_closure_effect(*_tables(spark, folder, "store_directory", LINES))
+
+
+def store_similarity_by_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Three stores with the most similar sales per item, for each store."""
+    from caskworks.plans import similarity
+
+    return similarity.store_similarity_by_items(_lines(spark, folder))
+
+
+def store_name_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Names that each store traded under, with their periods."""
+    from caskworks.plans import history
+
+    return history.store_name_history(_lines(spark, folder))
+
+
+def month_close_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each month's sales changed after its close."""
+    from caskworks.plans import history
+
+    return history.month_close_restatement(_lines(spark, folder))
+
+
+def sales_by_licence_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales per licence class held on the day of the sale."""
+    from caskworks.plans import channels
+
+    return channels.sales_by_licence_class(*_tables(spark, folder, LINES, "store_licences"))
+
+
+def county_sales_per_capita(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales and litres per inhabitant of each county."""
+    from caskworks.plans import channels
+
+    return channels.county_sales_per_capita(*_tables(spark, folder, LINES, "county_population"))
+
+
+def price_change_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Bottles sold before and after each catalog price change."""
+    from caskworks.plans import changes
+
+    return changes.price_change_impact(*_tables(spark, folder, "product_catalog", LINES))
+
+
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, price and range effects behind each category group's change in sales."""
+    from caskworks.plans import changes
+
+    return changes.sales_change_drivers(*_tables(spark, folder, LINES, "product_catalog", "category_groups"))
+
+
+def backfill_lines_from_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that only the CSV export has, added to a copy of the warehouse's lines."""
+    from caskworks.plans import backfill
+
+    run = uuid.uuid4().hex[:12]
+    export, lines = _tables(spark, folder, "extract_files", LINES)
+    names = f"backfilled_lines_{run}", f"backfill_rejects_{run}"
+    return backfill.backfill_lines(export, lines, *names, location=_run_dir(spark, "backfill"))

@@ -50,6 +50,15 @@ def test_reader_matches_split(spark):
     assert [(a, c) for a, _, c in rows[7:]] == [("8", "9"), ("9", "11")]
 
 
+def test_quoted_white_space_stays_text(spark):
+    # Made-up fields: only a line break, nothing, a blank and two line breaks between quotes.
+    folder = f"{spark.conf.get('spark.checkpoint.dir')}/csvblank-{uuid.uuid4().hex}"
+    lines = ["a,b,c", '1,"', '",x', '2,"",y', '3,,z', '4," ",', '5,"', "", '",v']
+    spark.createDataFrame([(t,) for t in lines], "line_text string").coalesce(1).write.text(folder)
+    rows = [tuple(r) for r in read_csv(spark, folder).collect()]
+    assert rows == [("1", "\n", "x"), ("2", "", "y"), ("3", None, "z"), ("4", " ", None), ("5", "\n\n", "v")]
+
+
 def test_records_across_chunk_borders(spark):
     # A quoted field opens on the last line of one chunk and closes in the next.
     n = CHUNK_LINES + 3

@@ -9,7 +9,7 @@ import pytest
 from caskworks import jobs
 
 SQL_DIR = Path(jobs.__file__).resolve().parent / "plans" / "sql"
-TABLES = ["invoice_lines", "store_directory", "product_catalog", "category_groups", "extract_files"]
+TABLES = ["invoice_lines", "store_directory", "product_catalog", "category_groups", "extract_files", "county_population", "store_licences"]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
 
 
