@@ -1,11 +1,14 @@
 """Find documents that contain items of a benchmark, with DataFrame functions only.
 
-A shared shingle of five words anchors a window of the item's size in the document, at the
-place where the item would start. The window's SimHash is looked up in a multi-index of the
-items' fingerprints: eight blocks of eight bits, each probed for all values within two
-bits. Two fingerprints that differ in at most 23 bits differ in at most two bits of some
-block, so none of these is missed; windows as similar as 0.8 differ in ten bits on average
-and practically never in more. What is found is held against the item itself.
+Windows of an item's size are cut from the documents and fingerprinted with SimHash. Each
+fingerprint is looked up in a multi-index of the items' fingerprints: eight blocks of eight
+bits, each probed for all values within two bits. Two fingerprints that differ in at most 23
+bits differ in at most two bits of some block, so none of these is missed; windows as similar
+as 0.8 differ in ten bits on average and practically never in more. What the index finds is
+held against the item itself.
+
+A window that is similar shares a run of five words with the item. So only windows around such
+runs are fingerprinted, at every place from which a similar window can start.
 """
 
 from __future__ import annotations
@@ -34,28 +37,32 @@ def words_of(text: Column) -> Column:
     return F.when(bare == "", F.array().cast("array<string>")).otherwise(F.split(bare, r"[\x20\x09-\x0D]+"))
 
 
-def places(words: Column) -> Column:
-    """The places from 0 at which a shingle starts."""
-    return F.when(F.size(words) >= WORDS, F.sequence(F.lit(0), F.size(words) - WORDS)).otherwise(F.array().cast("array<int>"))
+def run_codes(codes: Column, length: int) -> Column:
+    """A hash of each run of ``length`` words, from the hashes of the words."""
+    last = F.size(codes) - length
+    places = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(length))))
 
 
-def shingle_codes(codes: Column) -> Column:
-    """A hash of each shingle, from the hashes of its words."""
-    return F.transform(places(codes), lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(WORDS))))
+def shingles(words: Column) -> Column:
+    """Runs of five words in sorted order; fewer words are one run."""
+    last = F.greatest(F.size(words) - WORDS, F.lit(0))
+    return F.array_sort(F.transform(F.sequence(F.lit(0), last), lambda i: F.array_join(F.slice(words, i + 1, WORDS), " ")))
 
 
-def weighted_shingles(words: Column) -> Column:
-    """The shingles, each told apart from its earlier copies by their number."""
-    shingles = F.transform(places(words), lambda i: F.array_join(F.slice(words, i + 1, WORDS), " "))
-    return F.transform(
-        shingles, lambda x, i: F.concat_ws(" ", F.size(F.filter(F.slice(shingles, 1, i), lambda y: y == x)).cast("string"), x)
-    )
+def told_apart(runs: Column) -> Column:
+    """Sorted shingles in which further copies of one have their number before them."""
+
+    def numbered(run: Column, i: Column) -> Column:
+        copy = i + 1 - F.array_position(runs, run)
+        return F.when(copy > 0, F.concat_ws(" ", copy.cast("string"), run)).otherwise(run)
 
+    return F.when(F.size(F.array_distinct(runs)) == F.size(runs), runs).otherwise(F.transform(runs, numbered))
 
-def simhash(shingles: Column) -> Column:
-    """64 bits, each set if it is set in over half of the shingles' hashes."""
-    hashes = F.transform(shingles, lambda x: F.xxhash64(x))
-    half = F.size(shingles) / 2
+
+def simhash(hashes: Column) -> Column:
+    """64 bits, each set if it is set in over half of the hashes."""
+    half = F.size(hashes) / 2
 
     def bit(number: Column) -> Column:
         one = F.call_function("shiftleft", F.lit(1).cast("long"), number)
@@ -65,6 +72,13 @@ def simhash(shingles: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda all_, n: all_.bitwiseOR(bit(n)))
 
 
+def fingerprinted(passages: DataFrame) -> DataFrame:
+    """Add the shingles of ``words``, told apart, and ``print``, their SimHash; drop the words."""
+    runs = passages.withColumn("runs", shingles(F.col("words"))).withColumn("shingles", told_apart(F.col("runs")))
+    hashed = runs.withColumn("hashes", F.transform("shingles", lambda x: F.xxhash64(x)))
+    return hashed.withColumn("print", simhash(F.col("hashes"))).drop("words", "runs", "hashes")
+
+
 def block(fingerprint: Column, number: int) -> Column:
     return F.shiftrightunsigned(fingerprint, BLOCK_BITS * number).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
 
@@ -86,14 +100,35 @@ def stored(table: DataFrame) -> DataFrame:
 
 
 def item_windows(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Per document, the windows of an item's size that an item may fill: ``start``, ``size``."""
+    """Per document, the windows of an item's size that may be similar to it: ``start``, ``size``.
+
+    A similar window and the item agree in a run of words, five or, for shorter items, all.
+    The window starts where the run puts the item's start, give or take the words that may
+    have been added or lost.
+    """
     codes = F.transform("words", lambda x: F.xxhash64(x))
-    anchors = items.select(F.size("words").alias("size"), F.posexplode(shingle_codes(codes)).alias("place", "code"))
-    anchors = small(stored(anchors.distinct()))
-    shingles = docs.select("doc_id", codes.alias("codes")).select("doc_id", F.posexplode(shingle_codes(F.col("codes"))).alias("at", "code"))
-    start = F.greatest(F.col("at") - F.col("place"), F.lit(0))
-    found = shingles.join(anchors, "code").select("doc_id", F.struct(start.alias("start"), "size").alias("window"))
-    return found.groupBy("doc_id").agg(F.collect_set("window").alias("windows"))
+    hashed = items.select(F.size("words").alias("size"), codes.alias("codes"))
+    found = None
+    for (length,) in hashed.select(F.least("size", F.lit(WORDS))).distinct().collect():
+        fits = F.col("size") >= WORDS if length == WORDS else F.col("size") == length
+        anchors = hashed.where(fits).select("size", F.posexplode(run_codes(F.col("codes"), length)).alias("place", "code"))
+        anchors = small(stored(anchors.distinct()))
+        runs = docs.select("doc_id", codes.alias("codes")).select("doc_id", F.posexplode(run_codes(F.col("codes"), length)).alias("at", "code"))
+        at = runs.join(anchors, "code").select("doc_id", "size", (F.col("at") - F.col("place")).alias("start"))
+        if length < WORDS:
+            # Equal short runs are all alike; the first speaks for them.
+            at = runs.join(anchors, "code").groupBy("doc_id", "size", "code").agg(F.min("at").alias("start")).drop("code")
+        found = at if found is None else found.unionByName(at)
+    if found is None:
+        return docs.sparkSession.createDataFrame([], "doc_id bigint, windows array<struct<start:int,size:int>>")
+    windows = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("windows"))
+
+    def shifted(window: Column) -> Column:
+        spare = F.floor(F.greatest(window["size"] - WORDS + 1, F.lit(0)) * (1 - SIMILARITY)).cast("int")
+        starts = F.sequence(F.greatest(window["start"] - spare, F.lit(0)), F.greatest(window["start"] + spare, F.lit(0)))
+        return F.transform(starts, lambda start: F.struct(start.alias("start"), window["size"].alias("size")))
+
+    return windows.select("doc_id", F.array_distinct(F.flatten(F.transform("windows", shifted))).alias("windows"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -101,24 +136,25 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
 
     Returns doc_id, item_id, similarity (weighted Jaccard of five-word shingles, at least
     ``similarity``), first_word (from 0) and n_words of the most similar passage; one row
-    per document and item, and none for clean documents. Rows that share a doc_id count as
-    one document and rows without one are left out; repeated items are reported once.
-    Items of fewer than five words, null ones too, prove nothing and match nothing. Letter
-    case and white space are ignored, and so are other columns.
+    per document and item, and none for clean documents. Passages have as many words as the
+    item, or fewer at a document's end. An item of fewer than five words is one shingle, so
+    it is found where it stands word for word; items without words match nothing. Rows that
+    share a doc_id count as one document and rows without one are left out; repeated items
+    are reported once. Letter case and white space are ignored, and so are other columns.
     """
-    items = benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") >= WORDS).distinct()
-    texts = docs.where("doc_id IS NOT NULL").select("doc_id", words_of(F.col("text")).alias("words"))
-    windows = small(stored(item_windows(texts, items)), F.size("windows"))
-    placed = texts.join(windows, "doc_id").select("doc_id", "words", F.explode("windows").alias("window"))
-    passage = F.slice("words", F.col("window.start") + 1, F.col("window.size"))
-    marked = placed.select("doc_id", "window.*", passage.alias("words")).withColumn("shingles", weighted_shingles(F.col("words")))
-    marked = stored(marked.select("doc_id", "start", "size", F.size("words").alias("n_words"), "shingles", simhash(F.col("shingles")).alias("print")))
-
-    known = items.select("item_id", F.size("words").alias("size"), weighted_shingles(F.col("words")).alias("item_shingles"))
-    known = stored(known.withColumn("item_print", simhash(F.col("item_shingles"))))
-    index = known
+    items = stored(benchmark.select("item_id", words_of(F.col("text")).alias("words")).where(F.size("words") > 0).distinct())
+    named = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    windows = small(stored(item_windows(named.select("doc_id", words_of(F.col("text")).alias("words")), items)), F.size("windows"))
+    # Only documents with windows are taken apart again.
+    placed = named.join(windows, "doc_id").select("doc_id", words_of(F.col("text")).alias("all"), "windows")
+    cut = F.transform("windows", lambda w: F.struct(w["start"], w["size"], F.slice("all", w["start"] + 1, w["size"]).alias("words")))
+    passages = placed.select("doc_id", F.explode(cut).alias("window")).select("doc_id", "window.*").where(F.size("words") > 0)
+    marked = stored(fingerprinted(passages.withColumn("n_words", F.size("words"))))
+
+    known = stored(fingerprinted(items.select("item_id", F.size("words").alias("size"), "words")))
+    known = known.withColumnsRenamed({"shingles": "item_shingles", "print": "item_print"})
     probes = F.array(*(F.struct(F.lit(n).alias("block"), block(F.col("item_print"), n).alias("value")) for n in range(BLOCKS)))
-    index = index.withColumn("at", F.explode(probes)).withColumn("probe", F.explode(F.array(*map(F.lit, PROBES))))
+    index = known.withColumn("at", F.explode(probes)).withColumn("probe", F.explode(F.array(*map(F.lit, PROBES))))
     value = F.col("at.value").bitwiseXOR(F.col("probe"))
     index = small(stored(index.select("size", "item_print", F.col("at.block").alias("block"), value.alias("value")).distinct()))
 

@@ -1,6 +1,8 @@
 """Near duplicates, repeated passages and benchmark items against plain Python."""
 
+import random
 import re
+from collections import Counter
 
 import numpy as np
 import xxhash
@@ -107,7 +109,7 @@ def test_benchmark_items_are_found(spark):
     items = spark.createDataFrame([(1, item), (2, other), (3, None), (4, ""), (5, words(13, 3)), (1, item)], "item_id bigint, text string")
     docs = documents(spark, texts)
     found = {(row.doc_id, row.item_id): row for row in find_leaks(docs, items).collect()}
-    assert set(found) == {(0, 1), (1, 1), (6, 1), (6, 2)} | {key for key in [(4, 1), (8, 1)] if key in found}
+    assert set(found) == {(0, 1), (1, 1), (6, 1), (6, 2), (9, 5)} | {key for key in [(4, 1), (8, 1)] if key in found}
     assert found[0, 1].first_word == 50 and found[0, 1].similarity == 1
     runs = [set(" ".join(x[i : i + 5]) for i in range(len(x) - 4)) for x in (item.split(), near)]
     alike = len(runs[0] & runs[1]) / len(runs[0] | runs[1])
@@ -116,3 +118,37 @@ def test_benchmark_items_are_found(spark):
     assert clean.columns == docs.columns
     assert {row.doc_id for row in clean.collect()} == set(range(len(texts))) - {doc for doc, _ in found}
     assert find_leaks(docs.limit(0), items).count() == find_leaks(docs, items.limit(0)).count() == 0
+
+
+def weighted_runs(words):
+    return Counter(" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1)))
+
+
+def test_leaks_equal_brute_force_over_all_windows(spark):
+    pick = random.Random(9)
+    items = [words(100 + i, n).split() for i, n in enumerate([40, 33, 25, 12, 6, 5, 4, 2, 1, 60])]
+    items += [(["ab", "cd"] * 20), ["ab"] * 30]  # repeated shingles
+    texts = []
+    for n in range(260):
+        passage = list(pick.choice(items))
+        for _ in range(pick.choice([0, 0, 1, 1, 2, 3])):
+            at = pick.randrange(len(passage) + 1)
+            passage[at : at + pick.choice([0, 1, 2])] = words(n, pick.choice([0, 1, 2])).split()
+        passage = passage[pick.choice([0, 0, 3]) :][: pick.choice([99, 99, len(passage) - 3])]
+        after = pick.choice([0, 0, 1, 2, 30])
+        texts.append(" ".join(words(n, pick.choice([0, 2, 50])).split() + passage + words(500 + n, after).split()))
+    expected = {}
+    for doc, text in enumerate(texts):
+        found = text.split()
+        for item, wanted in enumerate(items):
+            runs = weighted_runs(wanted)
+            for start in range(len(found)):
+                window = weighted_runs(found[start : start + len(wanted)])
+                shared = (runs & window).total()
+                alike = shared / (runs.total() + window.total() - shared)
+                if alike >= 0.8 and alike > expected.get((doc, item), (0, 0))[0]:
+                    expected[doc, item] = alike, start
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id bigint, text string")
+    got = {(row.doc_id, row.item_id): (row.similarity, row.first_word) for row in find_leaks(documents(spark, texts), table).collect()}
+    assert len(expected) > 100 and {item for _, item in expected} == set(range(len(items)))
+    assert got == expected
