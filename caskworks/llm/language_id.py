@@ -93,7 +93,8 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
     known = known.where("text IS NOT NULL AND lang IS NOT NULL")
     shares = known.groupBy("lang").agg((F.lit(sample_docs) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / F.lit(1 << 20)
-    sample = known.join(shares, "lang").where(draw < F.col("share")).select("lang", "text")
+    # One row per language; the driver gets thousands of contexts of each below.
+    sample = known.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,7 +159,7 @@ def predict_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFr
 
 
 def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
-    """The documents in a language that the labelled ones teach, with it as their ``lang``.
+    """The documents in a language that the labelled ones teach, with it as ``lang`` where that is null.
 
     Rejected are texts without letters, null ones too, and texts that even the best tree
     codes worse than plain bytes, by more than SLACK_BITS.
@@ -167,4 +168,6 @@ def keep_known_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Dat
     found = identify(packed, train(docs, sample_docs), ("row",))
     excess = (F.col("bits_per_byte") - UNSEEN_BITS) * F.octet_length("row.text")
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (excess <= SLACK_BITS))
-    return kept.select(*((F.col("lang_pred") if name == "lang" else F.col("row").getField(name)).alias(name) for name in docs.columns))
+    fields = {name: F.col("row").getField(name) for name in docs.columns}
+    fields["lang"] = F.coalesce(fields["lang"], "lang_pred")
+    return kept.select(*(field.alias(name) for name, field in fields.items()))

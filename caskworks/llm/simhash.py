@@ -203,7 +203,7 @@ def one_of_each_group(docs: DataFrame, words: int = 3, bits: int = MOST_BITS) ->
     """
     groups = near_duplicates(docs, words, bits)
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) == 1
-    known = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").withColumn("_first", first)
+    first = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.doc_id"))
+    known = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").select(F.struct(*docs.columns).alias("row"))
     # Rows without a doc_id stay where they are, since they would all meet in one task.
-    return known.where("_first").select(docs.columns).union(docs.where("doc_id IS NULL"))
+    return known.withColumn("first", first).where("first = 1").select("row.*").union(docs.where("doc_id IS NULL"))

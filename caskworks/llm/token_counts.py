@@ -1,9 +1,11 @@
 """Token counts per document, without building token ids.
 
-Texts repeat their pre-tokens, and a pre-token always splits into the same pieces. So each
-task lists its pre-tokens once, with the documents that hold them and how often. The lists
-are brought together by pre-token, the pieces of each are counted once there, and joined
-to the frequencies beside them; what remains is a sum per document.
+Texts repeat their pre-tokens, and a pre-token always splits into the same pieces. So every
+batch of documents lists its distinct pre-tokens and how often each document has them, and
+this is stored. The lists are dealt by pre-token, and the pieces of each are counted once where
+it arrives. The counts go back to the batch that sent the pre-token and are joined to the
+frequencies there. A task therefore holds the sums of one batch of documents at a time, and
+what is moved grows in line with the texts.
 """
 
 from __future__ import annotations
@@ -12,30 +14,39 @@ import functools
 import json
 import os
 import re
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskworks.llm.packing import grouped_rows, numbers, planes
+from caskworks.llm.packing import numbers, planes
 from caskworks.llm.pretokens import pretokens
-from caskworks.llm.words import mix
+from caskworks.sources.tables import shared_work_dir
 
-#: A pre-token that more documents of a batch hold is common; its frequencies are spread
-#: over SPREAD groups, in each of which it is counted once.
-COMMON = 128
-SPREAD = 64
-#: Pre-tokens whose counts a task remembers, and frequencies that it sums at once.
+#: Pre-tokens whose counts a task remembers.
 MEMO_SIZE = 500_000
-SUM_ROWS = 2_000_000
 #: Groups of pre-tokens for each shuffle partition of the session.
 GROUPS = 4
-#: Stands for a null doc_id inside arrays.
-NO_ID = -(1 << 63)
+#: Parts pre-tokens in a list; no text in UTF-8 has this byte.
+MARK = b"\xff"
+#: Columns of the stored frequencies.
+STORED = {
+    "batch": pa.int64(),
+    "pieces": pa.list_(pa.struct({"group": pa.int32(), "list": pa.binary()})),
+    "rows": pa.list_(pa.struct({"doc_id": pa.int64(), "n_bytes": pa.int64(), "held": pa.int32()})),
+    "numbers": pa.binary(),
+    "times": pa.binary(),
+}
+SCHEMA = (
+    "batch bigint, pieces array<struct<group: int, list: binary>>, "
+    "rows array<struct<doc_id: bigint, n_bytes: bigint, held: int>>, numbers binary, times binary"
+)
 
 
 @functools.lru_cache(1)
@@ -72,17 +83,21 @@ def _splitter(specials: list[str]) -> Callable[[str], list[str]]:
 
 
 def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> DataFrame:
-    """Distinct pre-tokens of each batch of documents, with the documents that hold them.
+    """One row per batch of documents: how often each document has which pre-token.
 
-    A pre-token belongs to one of ``groups`` by its hash; each row has those of one batch
-    and group: ``pieces`` parted by the byte 0xFF, and packed arrays of the number of
-    documents with each piece, of these documents and of the times it occurs there.
+    The batch's distinct pre-tokens are numbered in the order of their groups, which follow
+    from their hashes. ``pieces`` has a struct for each group present, with its pre-tokens
+    parted by MARK. ``rows`` are the documents' doc_id and n_bytes and how many pre-tokens each
+    has; ``numbers`` and ``times`` are these pre-tokens and their frequencies, all packed.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)), F.col("text").cast("string"))
+    text = F.col("text").cast("string")
+    size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), size.alias("n_bytes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = _splitter(specials)
-        for batch in batches:
+        first = TaskContext.get().partitionId() << 32
+        for batch_number, batch in enumerate(batches, first):
             number: dict[str, int] = {}
             codes, times, sizes = [], [], []
             for text in batch.column(1):
@@ -90,94 +105,73 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> D
                 codes.extend([number.setdefault(piece, len(number)) for piece in counts])
                 times.extend(counts.values())
                 sizes.append(len(counts))
-            if not number:
-                continue
             pieces = [piece.encode() for piece in number]
-            codes = np.array(codes, np.int64)
-            ids = np.repeat(batch.column(0).to_numpy(), sizes)
-            held = np.bincount(codes)
             group = np.fromiter(map(zlib.crc32, pieces), np.int64, len(pieces)) % groups
-            group = np.where(held > COMMON, (group + ids[0] % SPREAD) % groups, group)
-            by_group = np.argsort(group, kind="stable")
-            place = np.empty_like(by_group)
-            place[by_group] = np.arange(len(by_group))
-            order = np.argsort(place[codes], kind="stable")
-            ids, times, held = ids[order], np.array(times, np.int32)[order], held[by_group].astype(np.int32)
-            ends = np.concatenate([[0], np.cumsum(held)])
-            present = np.flatnonzero(np.bincount(group))
-            cuts = np.searchsorted(group[by_group], np.append(present, groups))
-            made = [
-                (
-                    int(g),
-                    b"\xff".join([pieces[i] for i in by_group[a:b]]),
-                    planes(held[a:b]),
-                    planes(ids[ends[a] : ends[b]]),
-                    planes(times[ends[a] : ends[b]]),
-                )
-                for g, a, b in zip(present, cuts, cuts[1:])
+            order = np.argsort(group, kind="stable")
+            place = np.empty(len(order), np.int32)
+            place[order] = np.arange(len(order))
+            present, starts = np.unique(group[order], return_index=True)
+            cuts = [*starts.tolist(), len(order)]
+            lists = [
+                {"group": int(g), "list": MARK.join([pieces[i] for i in order[a:b]])} for g, a, b in zip(present, cuts, cuts[1:])
             ]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*made), [pa.int32()] + [pa.binary()] * 4)],
-                ["group", "pieces", "held", "docs", "times"],
-            )
-
-    return rows.mapInArrow(run, "group int, pieces binary, held binary, docs binary, times binary")
-
-
-class Sums:
-    """Token sums by document, folded together whenever many numbers have gathered."""
-
-    def __init__(self) -> None:
-        self.ids, self.tokens, self.waiting = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], 0
-
-    def add(self, ids: np.ndarray, tokens: np.ndarray) -> None:
-        self.ids.append(ids)
-        self.tokens.append(tokens)
-        self.waiting += len(ids)
-        if self.waiting > SUM_ROWS:
-            self.fold()
-
-    def fold(self) -> tuple[np.ndarray, np.ndarray]:
-        docs, place = np.unique(np.concatenate(self.ids), return_inverse=True)
-        sums = np.bincount(place, np.concatenate(self.tokens), len(docs)).astype(np.int64)
-        self.ids, self.tokens, self.waiting = [docs], [sums], 0
-        return docs, sums
+            documents = [
+                {"doc_id": i, "n_bytes": n, "held": held}
+                for i, n, held in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), sizes)
+            ]
+            numbers = planes(place[np.array(codes, np.int64)])
+            columns = [[batch_number], [lists], [documents], [numbers], [planes(np.array(times, np.int32))]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, STORED.values())], list(STORED))
 
+    return rows.mapInArrow(run, SCHEMA)
 
-def count_pieces(frequencies: DataFrame, definition: str, groups: int) -> DataFrame:
-    """Count each pre-token once in its group and return token sums per document.
 
-    The sums of a task are packed by groups of documents, and added up by these groups.
-    """
+def count_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
+    """For each batch and group, the number of tokens of every pre-token, packed."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition)
         known: dict[bytes, int] = {}
-        sums = Sums()
         for batch in batches:
-            for _, pieces, held, docs, times in zip(*(column.to_pylist() for column in batch.columns)):
-                pieces = pieces.split(b"\xff")
+            counts = []
+            for pieces in batch.column(2).to_pylist():
+                pieces = pieces.split(MARK)
                 if len(known) > MEMO_SIZE:
                     known.clear()
                 new = [piece for piece in pieces if piece not in known]
                 coded = tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
                 known.update(zip(new, map(len, coded)))
-                counts = np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
-                sums.add(numbers(docs, np.int64), np.repeat(counts, numbers(held, np.int32)) * numbers(times, np.int32))
-        docs, tokens = sums.fold()
-        group = (mix(docs.view(np.uint64)) % np.uint64(groups)).astype(np.int64)
-        if len(docs):
-            yield grouped_rows(group, {"docs": docs, "tokens": tokens})
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = Sums()
-        for batch in batches:
-            for docs, tokens in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                sums.add(numbers(docs, np.int64), numbers(tokens, np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in sums.fold()], ["doc_id", "n_tokens"])
+                counts.append(planes(np.fromiter(map(known.__getitem__, pieces), np.int32, len(pieces))))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, pa.binary())], ["batch", "group", "counts"])
+
+    lists = frequencies.select("batch", F.explode("pieces").alias("piece")).select("batch", "piece.*")
+    return lists.repartition("group").mapInArrow(run, "batch bigint, group int, counts binary")
 
-    partial = frequencies.repartition("group").mapInArrow(count, "group int, docs binary, tokens binary")
-    return partial.repartition("group").mapInArrow(add, "doc_id bigint, n_tokens bigint")
+
+def summed(frequencies: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join the counts of each batch to its frequencies: doc_id, n_bytes and n_tokens."""
+    stored = frequencies.select("batch", F.lit(None).cast("int").alias("group"), F.lit(None).cast("binary").alias("counts"), "rows", "numbers", "times")
+    # The counts of a batch, by group, come before what they are joined to.
+    together = counts.unionByName(stored, allowMissingColumns=True).repartition("batch")
+    together = together.sortWithinPartitions("batch", F.col("group").asc_nulls_last())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = [np.zeros(0, np.int32)]
+        for batch in batches:
+            for _, group, counts, documents, places, times in zip(*batch.columns):
+                if group.is_valid:
+                    waiting.append(numbers(counts.as_py(), np.int32))
+                    continue
+                pieces = np.concatenate(waiting).astype(np.int64)
+                waiting = waiting[:1]
+                ids, sizes, held = documents.values.flatten()
+                tokens = pieces[numbers(places.as_py(), np.int32)] * numbers(times.as_py(), np.int32)
+                ends = np.cumsum(held.to_numpy())
+                sums = np.concatenate([[0], np.cumsum(tokens)])
+                total = sums[ends] - sums[ends - held.to_numpy()]
+                yield pa.RecordBatch.from_arrays([ids, sizes, pa.array(total, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+
+    return together.mapInArrow(run, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -191,19 +185,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
     specials = check_definition(definition)
-    sizes = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.lit(0).cast("long").alias("n_tokens"),
-        F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
-    )
-    groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tokens = count_pieces(pretoken_frequencies(docs, specials, groups), definition, groups)
-    totals = (
-        tokens.withColumn("n_bytes", F.lit(0).cast("long"))
-        .unionByName(sizes)
-        .groupBy("doc_id")
-        .agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-    )
-    return totals.select(
-        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
-    )
+    spark = docs.sparkSession
+    groups = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = shared_work_dir(spark, "caskworks", "token_counts", uuid.uuid4().hex)
+    pretoken_frequencies(docs, specials, groups).write.parquet(folder)
+    frequencies = spark.read.parquet(folder)
+    parts = summed(frequencies, count_pieces(frequencies, definition))
+    totals = parts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
+    return totals.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -52,8 +52,9 @@ def test_fingerprints_and_groups(spark):
 def test_one_document_of_each_group_stays(spark):
     text = words(5, 40)
     docs = documents(spark, [(3, text), (3, text), (4, text), (None, text), (5, "other words"), (6, None)])
+    docs = docs.selectExpr("*", "doc_id AS first", "doc_id AS row")
     kept = one_of_each_group(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and kept.where("first <> doc_id OR row <> doc_id").count() == 0
     assert sorted(row.doc_id or -1 for row in kept.collect()) == [-1, 3, 5, 6]
     assert one_of_each_group(docs.limit(0)).count() == 0
 

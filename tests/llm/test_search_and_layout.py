@@ -81,8 +81,10 @@ def test_code_lengths_follow_the_context_trees(spark):
 def test_texts_without_a_known_language_are_rejected(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet").limit(60)
     odd = spark.createDataFrame([(-1, None, "en", "s", 0), (-2, "", None, "s", 0), (-3, "12 + 4", "en", "s", 6), (-4, "漢字仮名交じり文" * 20, None, "s", 160)], DOCS)
-    kept = {row.doc_id for row in keep_known_languages(docs.unionByName(odd)).collect()}
-    assert kept == {row.doc_id for row in docs.collect()}
+    kept = {row.doc_id: row.lang for row in keep_known_languages(docs.unionByName(odd)).collect()}
+    given = {row.doc_id: row.lang for row in docs.collect()}
+    assert set(kept) == set(given) and None not in kept.values()
+    assert all(kept[i] == lang for i, lang in given.items() if lang)
 
 
 def test_archives_give_every_page_back(spark):
