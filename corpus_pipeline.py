@@ -28,8 +28,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words and more that also occur earlier."""
-    return repeats.cut_repeats(docs)
+    """Cut passages of 20 words and more that also occur earlier; drop documents that held nothing else."""
+    return repeats.cut_repeats(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
