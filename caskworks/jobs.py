@@ -648,3 +648,43 @@ def backfill_lines_from_extract(spark: SparkSession, folder: str) -> DataFrame:
     export, lines = _tables(spark, folder, "extract_files", LINES)
     names = f"backfilled_lines_{run}", f"backfill_rejects_{run}"
     return backfill.backfill_lines(export, lines, *names, location=_run_dir(spark, "backfill"))
+
+
+def chain_same_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales growth of each chain, in total and for the same stores."""
+    from caskworks.plans import assortment
+
+    return assortment.chain_same_store_growth(*_tables(spark, folder, LINES, "store_directory"))
+
+
+def item_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """How widely each item is carried per quarter."""
+    from caskworks.plans import assortment
+
+    return assortment.item_distribution(*_tables(spark, folder, LINES, "product_catalog"))
+
+
+def return_credit_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit given for returned bottles next to what they had cost."""
+    from caskworks.plans import assortment
+
+    return assortment.return_credit_check(_lines(spark, folder))
+
+
+# Whole jobs -----------------------------------------------------------------------------------
+
+
+def load_and_answer_questions(spark: SparkSession, folder: str, name: str = "summary_for_questions") -> DataFrame:
+    """Load the summary into table ``name`` and answer the three analyst questions from it."""
+    from caskworks.plans import whole_jobs
+
+    read_named_tables(spark, folder, [LINES])
+    return whole_jobs.load_and_answer_questions(spark, LINES, name, location=_run_dir(spark, name))
+
+
+def repaired_summary_load(spark: SparkSession, folder: str, name: str = "repaired_summary") -> DataFrame:
+    """Load the summary of repaired lines into table ``name``."""
+    from caskworks.plans import whole_jobs
+
+    tables = _tables(spark, folder, LINES, "store_directory", "product_catalog", "category_groups")
+    return whole_jobs.repaired_summary_load(*tables, name, location=_run_dir(spark, name))

@@ -23,6 +23,12 @@ def _versions(catalog: DataFrame) -> DataFrame:
     return unique.withColumn("valid_to", nxt)
 
 
+def price_versions(catalog: DataFrame) -> DataFrame:
+    """Item versions with ``valid_to``, the start of the next one, and ``is_first``."""
+    first = F.lag("valid_from").over(Window.partitionBy("item_number").orderBy("valid_from")).isNull()
+    return _versions(catalog).withColumn("is_first", first)
+
+
 def catalog_current_version(catalog: DataFrame, as_of: dt.date | str = "2024-12-31") -> DataFrame:
     """For each item, its catalog row with the latest ``valid_from`` on or before ``as_of``."""
     cols = catalog.columns
