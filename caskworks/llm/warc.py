@@ -31,6 +31,8 @@ FILE_BYTES = 256 << 20
 #: Most ranges, and sampled ids for each from which the ranges are cut.
 RANGES = 50_000
 SAMPLES = 50
+#: Most tasks that read an archive's files.
+READERS = 100_000
 #: Date of all records, so that equal pages give equal files.
 DATE = "1970-01-01T00:00:00Z"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -238,4 +240,5 @@ def read_archive(spark: SparkSession, folder: str, with_payload: bool = True) ->
 
     files = read_manifest(spark, folder).select("file")
     schema = "page_id bigint, url string, payload binary, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint"
-    return files.repartition("file").mapInArrow(read, schema)
+    # A given number of tasks, as Spark would merge them by the size of the list of names.
+    return files.repartition(max(min(files.count(), READERS), 1)).mapInArrow(read, schema)
