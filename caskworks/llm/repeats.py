@@ -33,8 +33,10 @@ SAMPLE_DOCS = 2000
 #: Words whose suffixes a task compares and packs at once, and removals it packs at once.
 BLOCK_WORDS = 500_000
 BLOCK_REMOVED = 2_000_000
-#: Groups for each shuffle partition of the session.
+#: Groups for each shuffle partition of the session, at least.
 GROUPS = 4
+#: Suffixes of a group, about, where that many groups would hold more.
+GROUP_SUFFIXES = 1 << 20
 
 
 class Suffixes:
@@ -78,8 +80,12 @@ def later_copies(codes: np.ndarray, docs: np.ndarray, place: np.ndarray) -> np.n
     return later
 
 
-def common_prefixes(docs: DataFrame, window: int, groups: int) -> dict[int, np.ndarray]:
-    """By length, codes of the prefixes that start more than one in ``groups`` suffixes."""
+def plan_groups(docs: DataFrame, window: int) -> tuple[int, dict[int, np.ndarray]]:
+    """The number of groups, and the prefixes that start more suffixes than one group holds.
+
+    Both come from a sample of the documents, since they only decide how the work is split.
+    The prefixes are codes, by their length.
+    """
     every = docs.count() // SAMPLE_DOCS + 1
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
 
@@ -95,8 +101,10 @@ def common_prefixes(docs: DataFrame, window: int, groups: int) -> dict[int, np.n
 
     counted = sample.mapInArrow(run, "length bigint, code bigint, n bigint").groupBy("length", "code").agg(F.sum("n").alias("n"))
     total = counted.where(F.col("length") == 1).agg(F.sum("n")).first()[0] or 0
+    least = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(least, total * every // GROUP_SUFFIXES) + 1
     rows = counted.where(F.col("n") > total / groups).collect()
-    return {n: np.sort(np.array([row.code for row in rows if row.length == n], np.int64).view(np.uint64)) for n in PREFIXES}
+    return groups, {n: np.sort(np.array([row.code for row in rows if row.length == n], np.int64).view(np.uint64)) for n in PREFIXES}
 
 
 def prefix_groups(prefixes: dict[int, np.ndarray], common: dict[int, np.ndarray], groups: int) -> np.ndarray:
@@ -114,10 +122,8 @@ def prefix_groups(prefixes: dict[int, np.ndarray], common: dict[int, np.ndarray]
     return (chosen % np.uint64(groups)).astype(np.int64)
 
 
-def removed_windows(docs: DataFrame, window: int, groups: int) -> DataFrame:
+def removed_windows(docs: DataFrame, window: int, groups: int, common: dict[int, np.ndarray]) -> DataFrame:
     """Windows that also start earlier, as packed ``docs`` and ``places`` by group of doc_id."""
-    docs = docs.where("doc_id IS NOT NULL")
-    common = common_prefixes(docs, window, groups)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> Iterator[pa.RecordBatch]:
@@ -221,9 +227,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = True, k
     doc_id neither lose words nor make others lose any. Rows that share a doc_id count as
     one document, so exact repeats of a row stay alike. Other columns are ignored.
     """
-    groups = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    removed = removed_windows(texts, window, groups)
+    texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    groups, common = plan_groups(texts, window)
+    removed = removed_windows(texts, window, groups, common)
     rows = docs.select(
         F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(groups)), F.lit(0)).cast("int").alias("_group"),
         F.lit(None).cast("binary").alias("_docs"), F.lit(None).cast("binary").alias("_places"),
