@@ -40,12 +40,12 @@ STORED = {
     "batch": pa.int64(),
     "pieces": pa.list_(pa.struct({"group": pa.int32(), "list": pa.binary()})),
     "rows": pa.list_(pa.struct({"doc_id": pa.int64(), "n_bytes": pa.int64(), "held": pa.int32()})),
-    "numbers": pa.binary(),
+    "steps": pa.binary(),
     "times": pa.binary(),
 }
 SCHEMA = (
     "batch bigint, pieces array<struct<group: int, list: binary>>, "
-    "rows array<struct<doc_id: bigint, n_bytes: bigint, held: int>>, numbers binary, times binary"
+    "rows array<struct<doc_id: bigint, n_bytes: bigint, held: int>>, steps binary, times binary"
 )
 
 
@@ -88,7 +88,7 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> D
     The batch's distinct pre-tokens are numbered in the order of their groups, which follow
     from their hashes. ``pieces`` has a struct for each group present, with its pre-tokens
     parted by MARK. ``rows`` are the documents' doc_id and n_bytes and how many pre-tokens each
-    has; ``numbers`` and ``times`` are these pre-tokens and their frequencies, all packed.
+    has; ``steps`` between the numbers of these pre-tokens and their ``times`` are packed.
     """
     text = F.col("text").cast("string")
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
@@ -119,8 +119,11 @@ def pretoken_frequencies(docs: DataFrame, specials: list[str], groups: int) -> D
                 {"doc_id": i, "n_bytes": n, "held": held}
                 for i, n, held in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), sizes)
             ]
-            numbers = planes(place[np.array(codes, np.int64)])
-            columns = [[batch_number], [lists], [documents], [numbers], [planes(np.array(times, np.int32))]]
+            # Steps from one number to the next, in order within a document, compress well.
+            codes = place[np.array(codes, np.int64)]
+            order = np.lexsort((codes, np.repeat(np.arange(len(sizes)), sizes)))
+            steps = np.diff(codes[order], prepend=np.int32(0))
+            columns = [[batch_number], [lists], [documents], [planes(steps)], [planes(np.array(times, np.int32)[order])]]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, STORED.values())], list(STORED))
 
     return rows.mapInArrow(run, SCHEMA)
@@ -150,7 +153,7 @@ def count_pieces(frequencies: DataFrame, definition: str) -> DataFrame:
 
 def summed(frequencies: DataFrame, counts: DataFrame) -> DataFrame:
     """Join the counts of each batch to its frequencies: doc_id, n_bytes and n_tokens."""
-    stored = frequencies.select("batch", F.lit(None).cast("int").alias("group"), F.lit(None).cast("binary").alias("counts"), "rows", "numbers", "times")
+    stored = frequencies.select("batch", F.lit(None).cast("int").alias("group"), F.lit(None).cast("binary").alias("counts"), "rows", "steps", "times")
     # The counts of a batch, by group, come before what they are joined to.
     together = counts.unionByName(stored, allowMissingColumns=True).repartition("batch")
     together = together.sortWithinPartitions("batch", F.col("group").asc_nulls_last())
@@ -158,14 +161,14 @@ def summed(frequencies: DataFrame, counts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = [np.zeros(0, np.int32)]
         for batch in batches:
-            for _, group, counts, documents, places, times in zip(*batch.columns):
+            for _, group, counts, documents, steps, times in zip(*batch.columns):
                 if group.is_valid:
                     waiting.append(numbers(counts.as_py(), np.int32))
                     continue
                 pieces = np.concatenate(waiting).astype(np.int64)
                 waiting = waiting[:1]
                 ids, sizes, held = documents.values.flatten()
-                tokens = pieces[numbers(places.as_py(), np.int32)] * numbers(times.as_py(), np.int32)
+                tokens = pieces[np.cumsum(numbers(steps.as_py(), np.int32))] * numbers(times.as_py(), np.int32)
                 ends = np.cumsum(held.to_numpy())
                 sums = np.concatenate([[0], np.cumsum(tokens)])
                 total = sums[ends] - sums[ends - held.to_numpy()]
@@ -188,7 +191,7 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
     spark = docs.sparkSession
     groups = GROUPS * int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = shared_work_dir(spark, "caskworks", "token_counts", uuid.uuid4().hex)
-    pretoken_frequencies(docs, specials, groups).write.parquet(folder)
+    pretoken_frequencies(docs, specials, groups).write.option("compression", "zstd").parquet(folder)
     frequencies = spark.read.parquet(folder)
     parts = summed(frequencies, count_pieces(frequencies, definition))
     totals = parts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
