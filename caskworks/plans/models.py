@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import exact_sum
+from caskworks.operators.prefix import running_total
 from caskworks.sources.tables import ensure_checkpoint_dir
 
 UNKNOWN_GROUP = "(none)"
@@ -227,6 +228,11 @@ def weekly_sales_forecast(lines: DataFrame, horizon: int = 8, memory: float = 0.
 # Recommendations -----------------------------------------------------------------------------
 
 
+def _numbered(df: DataFrame, column: str, number: str) -> DataFrame:
+    """The distinct values of a column, numbered from 1 in their order."""
+    return running_total(df.select(column).distinct(), F.lit(1), [F.col(column)], number).withColumn(number, F.col(number).cast("int"))
+
+
 def item_store_recommendations(
     lines: DataFrame, k: int = 10, rank: int = 8, reg: float = 1.0, seed: int = 42
 ) -> DataFrame:
@@ -244,10 +250,11 @@ def item_store_recommendations(
     """
     ensure_checkpoint_dir(lines.sparkSession)
     stocked = lines.groupBy("store_number", "item_number").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    ratings = stocked.select(
-        F.col("store_number").cast("int").alias("store"),
-        F.col("item_number").cast("int").alias("item"),
-        F.log1p(F.col("n").cast("double")).alias("rating"),
+    # ALS takes int ids, so stores and items are numbered; their own numbers may be larger.
+    stores = _numbered(stocked, "store_number", "store")
+    items = _numbered(stocked, "item_number", "item")
+    ratings = stocked.join(stores, "store_number").join(items, "item_number").select(
+        "store", "item", F.log1p(F.col("n").cast("double")).alias("rating")
     )
     als = ALS(rank=rank, implicitPrefs=True, userCol="store", itemCol="item", ratingCol="rating", seed=seed,
               maxIter=10, regParam=reg, coldStartStrategy="drop")
@@ -259,18 +266,16 @@ def item_store_recommendations(
     extra = k
     while True:
         want = min(k + extra, n_items)
-        recs = model.recommendForUserSubset(pending, want).select(
-            F.col("store").cast("bigint").alias("store_number"), F.explode("recommendations").alias("r")
-        )
-        fresh = recs.select("store_number", F.col("r.item").cast("bigint").alias("item_number"),
-                            F.col("r.rating").alias("score")).join(have, ["store_number", "item_number"], "left_anti")
+        recs = model.recommendForUserSubset(pending, want).select("store", F.explode("recommendations").alias("r"))
+        recs = recs.select("store", "r.item", F.col("r.rating").alias("score")).join(stores, "store").join(items, "item")
+        fresh = recs.select("store_number", "item_number", "score").join(have, ["store_number", "item_number"], "left_anti")
         fresh = fresh.checkpoint(eager=True)
         satisfied = fresh.groupBy("store_number").count().where(F.col("count") >= k).select("store_number")
         if want >= n_items:
             served.append(fresh)
             break
         served.append(fresh.join(satisfied, "store_number", "left_semi"))
-        pending = pending.join(satisfied.select(F.col("store_number").cast("int").alias("store")), "store", "left_anti")
+        pending = pending.join(satisfied.join(stores, "store_number").select("store"), "store", "left_anti")
         if pending.count() == 0:
             break
         extra *= 4

@@ -149,3 +149,13 @@ def test_recommendation_rounds_equal_exhaustive_scoring(spark, medium):
     want = sorted(tuple(r) for r in fresh.withColumn("rec_rank", F.row_number().over(order)).where("rec_rank <= 10")
                   .select("store_number", "rec_rank", "item_number").collect())
     assert got == want
+
+
+def test_recommendations_take_large_numbers(spark):
+    large = 3_000_000_000
+    bought = [(large + store, large + item) for store in range(12) for item in range(14) if (store + item) % 3]
+    lines = spark.createDataFrame(bought, "store_number bigint, item_number bigint")
+    found = models.item_store_recommendations(lines, k=3).collect()
+    assert {row.store_number for row in found} == {large + store for store in range(12)} and len(found) == 36
+    assert not {(row.store_number, row.item_number) for row in found} & set(bought)
+    assert all(large <= row.item_number < large + 14 for row in found)
