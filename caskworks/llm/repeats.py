@@ -1,15 +1,18 @@
-"""Remove passages that occur earlier in the corpus, with prefix-partitioned suffix trees.
-
-Every word starts a suffix of its document. Suffixes are split by their first words into
-groups that fit in memory: by one word where few suffixes start with it, by more where many
-do. The sorted suffixes of a group are the leaves of its subtree, and leaves that agree on
-a whole window of words hang below one deep inner node, a repeat. All but the earliest of
-these windows are removed. Only codes of words are moved for this, and each task passes on
-just the earliest suffix of those that it sees agree, so a passage that a third of all
-documents share stays a few rows for each task.
-
-Windows are compared by 64-bit codes; among w different windows about w * w / 2**65 pairs
-are taken for equal by chance.
+"""Remove passages that occur earlier in the corpus, with suffix trees split by prefix.
+
+Every word starts a suffix of its document. Suffixes are split into groups that fit in memory,
+and the sorted suffixes of a group are the leaves of its subtree: leaves that agree in a whole
+window of words hang below one deep inner node, a repeat. All but the earliest of these windows
+are removed. The words themselves are compared, never only hashes of them.
+
+Neighbouring suffixes share most of their words, so they are sent together. Among the suffixes
+that start inside a window, one has the prefix of ``PREFIX`` words with the least code; that
+prefix decides the group. Equal windows have it in common, and so do some eight windows in a row,
+which travel as one stretch of text. Prefixes too common for one group are passed over, and
+a window of nothing else is dealt by all of its words.
+
+Each task passes on just the earliest suffix of those that it sees agree, so a passage that a
+third of all documents share stays a few rows for each task.
 """
 
 from __future__ import annotations
@@ -22,131 +25,180 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from caskworks.llm.packing import grouped_rows, numbers
-from caskworks.llm.words import mix, run_codes, text_slices, word_bounds, word_codes
+from caskworks.llm.packing import grouped_rows, numbers, planes
+from caskworks.llm.words import WHITE, mix, run_codes, text_slices, word_bounds, word_codes
 
 WINDOW = 20
-#: Words in the prefixes that split the suffixes; the last resort is the whole window.
-PREFIXES = (1, 2, 4, 8)
-#: Documents, on average, from which common prefixes are told.
-SAMPLE_DOCS = 2000
-#: Words whose suffixes a task compares and packs at once, and removals it packs at once.
-BLOCK_WORDS = 500_000
+#: Words of the prefixes that split the suffixes.
+PREFIX = 6
+#: Documents from which common prefixes are told: a hundredth of all, and about this many at least.
+SAMPLE_DOCS, SAMPLE_EVERY = 2000, 100
+#: Bytes of text whose suffixes a task compares and packs at once, and removals it packs at once.
+BLOCK_BYTES = 3 << 20
 BLOCK_REMOVED = 2_000_000
 #: Groups for each shuffle partition of the session, at least.
 GROUPS = 4
 #: Suffixes of a group, about, where that many groups would hold more.
-GROUP_SUFFIXES = 1 << 20
+GROUP_SUFFIXES = 1 << 19
+#: Set in the codes that are passed over while a window has others.
+COMMON = np.uint64(1 << 63)
+#: Columns of the rows that take suffixes to their groups.
+STRETCHES = ["group", "text", "lengths", "counts", "docs", "places"]
 
 
-class Suffixes:
-    """Suffixes that are at least a window long, from texts of several slices."""
+def ranges(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each of ``first`` on."""
+    before = np.cumsum(counts) - counts
+    return np.repeat(first - before, counts) + np.arange(counts.sum())
 
-    def __init__(self, window: int) -> None:
-        self.window, self.words = window, 0
-        self.parts: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, ids: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> None:
-        starts, ends, first = word_bounds(data, offsets)
-        counts = np.diff(first)
-        place = np.arange(len(starts)) - np.repeat(first[:-1], counts)
-        left = np.repeat(counts, counts) - place
-        self.parts.append((word_codes(data, starts, ends), np.repeat(ids, counts), place.astype(np.int32), left))
-        self.words += len(starts)
+def word_column(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Words of these lengths that stand in ``data`` without anything between them."""
+    offsets = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+    return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
-    def take(self) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
-        """Codes of the suffixes' prefixes by length, their documents and their places there."""
-        codes, docs, place, left = map(np.concatenate, zip(*self.parts))
-        self.parts, self.words = [], 0
-        whole = np.flatnonzero(left >= self.window)
-        lengths = [*(n for n in PREFIXES if n < self.window), self.window]
-        return {n: mix(run_codes(codes, n)[whole]) for n in lengths} if len(whole) else {}, docs[whole], place[whole]
 
+def later_copies(words: pa.Array, start: np.ndarray, docs: np.ndarray, place: np.ndarray, window: int) -> np.ndarray:
+    """Which suffixes agree in ``window`` words with an earlier one.
 
-def later_copies(codes: np.ndarray, docs: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Which windows also start earlier: in a smaller doc_id, or earlier in the same document."""
-    later = np.zeros(len(codes), bool)
+    A suffix starts at word ``start`` of ``words``, which is word ``place`` of its document.
+    Earlier means in a smaller doc_id, or earlier in the same document.
+    """
+    later = np.zeros(len(start), bool)
+    if len(start) < 2:
+        return later
+    ids = words.dictionary_encode().indices.to_numpy().astype(np.uint64)
+    # A suffix whose code is its own agrees with no other; only the rest need be sorted by words.
+    codes = run_codes(mix(ids + np.uint64(1)), window)[start]
     order = np.argsort(codes)
     same = codes[order[1:]] == codes[order[:-1]]
-    repeated = np.zeros(len(codes), bool)
-    repeated[:-1] |= same
-    repeated[1:] |= same
-    leaves = order[repeated] if len(codes) > 1 else order[:0]
-    leaves = leaves[np.lexsort((place[leaves], docs[leaves], codes[leaves]))]
-    if len(leaves):
-        node = np.flatnonzero(np.concatenate([[True], codes[leaves[1:]] != codes[leaves[:-1]]]))
-        earliest = np.repeat(leaves[node], np.diff(np.append(node, len(leaves))))
-        later[leaves] = (docs[leaves] != docs[earliest]) | (place[leaves] != place[earliest])
+    leaves = order[np.append(same, False) | np.append(False, same)]
+    if not len(leaves):
+        return later
+    bits = max(int(ids.max()).bit_length(), 1)
+    keys = []
+    for first in range(0, window, 64 // bits):
+        key = np.zeros(len(leaves), np.uint64)
+        for n in range(first, min(first + 64 // bits, window)):
+            key = (key << np.uint64(bits)) | ids[start[leaves] + n]
+        keys.append(key)
+    order = np.lexsort((place[leaves], docs[leaves], *reversed(keys)))
+    leaves = leaves[order]
+    parted = np.zeros(len(leaves), bool)
+    parted[0] = True
+    for key in keys:
+        key = key[order]
+        parted[1:] |= key[1:] != key[:-1]
+    node = np.flatnonzero(parted)
+    earliest = np.repeat(leaves[node], np.diff(np.append(node, len(leaves))))
+    later[leaves] = (docs[leaves] != docs[earliest]) | (place[leaves] != place[earliest])
     return later
 
 
-def plan_groups(docs: DataFrame, window: int) -> tuple[int, dict[int, np.ndarray]]:
-    """The number of groups, and the prefixes that start more suffixes than one group holds.
+def least_prefixes(codes: np.ndarray, window: int, common: np.ndarray) -> np.ndarray:
+    """For the window at each word, the least code of a prefix inside it that is not common.
+
+    Windows without one have a code of all their words.
+    """
+    length = min(PREFIX, window)
+    if len(codes) < window:
+        return codes[:0]
+    least = prefix_codes(codes, length)
+    if len(common):
+        known = common[np.minimum(np.searchsorted(common, least), len(common) - 1)] == least
+        least = np.where(known, COMMON, least)
+    width, places = 1, window - length + 1
+    while 2 * width <= places:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if places > width:
+        least = np.minimum(least[: width - places], least[places - width :])
+    return np.where(least == COMMON, mix(run_codes(codes, window)) | COMMON, least)
+
+
+def prefix_codes(codes: np.ndarray, length: int) -> np.ndarray:
+    return mix(run_codes(codes, length)) & ~COMMON
+
+
+def plan_groups(docs: DataFrame, window: int, group_suffixes: int) -> tuple[int, np.ndarray]:
+    """The number of groups, and the codes of prefixes that may decide on more suffixes than one holds.
 
     Both come from a sample of the documents, since they only decide how the work is split.
-    The prefixes are codes, by their length.
     """
-    every = docs.count() // SAMPLE_DOCS + 1
+    every = min(docs.count() // SAMPLE_DOCS + 1, SAMPLE_EVERY)
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+    length = min(PREFIX, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, data, offsets in text_slices(batch.column(1)):
-                suffixes = Suffixes(window)
-                suffixes.add(np.zeros(last - first, np.int64), data, offsets)
-                for length, codes in suffixes.take()[0].items():
-                    found, counts = np.unique(codes if length < window else codes[:0], return_counts=True)
-                    rows = [np.full(len(found), length), found.view(np.int64), counts]
-                    yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in rows], ["length", "code", "n"])
-
-    counted = sample.mapInArrow(run, "length bigint, code bigint, n bigint").groupBy("length", "code").agg(F.sum("n").alias("n"))
-    total = counted.where(F.col("length") == 1).agg(F.sum("n")).first()[0] or 0
+            for _, _, data, offsets in text_slices(batch.column(1)):
+                starts, ends, _ = word_bounds(data, offsets)
+                if len(starts) >= length:
+                    found, counts = np.unique(prefix_codes(word_codes(data, starts, ends), length), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["code", "n"])
+
+    counted = sample.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    # Every place of a prefix can decide on as many windows as have it inside.
+    many = F.col("n") * every * (window - length + 1) > group_suffixes
+    total, common = counted.agg(F.sum("n"), F.collect_list(F.when(many, F.col("code")))).first()
     least = GROUPS * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    groups = max(least, total * every // GROUP_SUFFIXES) + 1
-    rows = counted.where(F.col("n") > total / groups).collect()
-    return groups, {n: np.sort(np.array([row.code for row in rows if row.length == n], np.int64).view(np.uint64)) for n in PREFIXES}
-
-
-def prefix_groups(prefixes: dict[int, np.ndarray], common: dict[int, np.ndarray], groups: int) -> np.ndarray:
-    """The group of each suffix, by the shortest of its prefixes that is not common."""
-    lengths = sorted(prefixes)
-    chosen = prefixes[lengths[0]].copy()
-    open_ = np.arange(len(chosen))
-    for length, longer in zip(lengths, lengths[1:]):
-        known = common.get(length, np.zeros(0, np.uint64))
-        if not len(known) or not len(open_):
-            break
-        codes = prefixes[length][open_]
-        open_ = open_[known[np.minimum(np.searchsorted(known, codes), len(known) - 1)] == codes]
-        chosen[open_] = prefixes[longer][open_]
-    return (chosen % np.uint64(groups)).astype(np.int64)
-
-
-def removed_windows(docs: DataFrame, window: int, groups: int, common: dict[int, np.ndarray]) -> DataFrame:
+    return max(least, (total or 0) * every // group_suffixes) + 1, np.sort(np.array(common, np.int64).view(np.uint64))
+
+
+def stretches(
+    words: pa.Array, first: np.ndarray, key: np.ndarray, docs: np.ndarray, place: np.ndarray, window: int, groups: int
+) -> pa.RecordBatch:
+    """One row for each group with the suffixes that start at the words ``first``.
+
+    Suffixes in a row with the same key are one stretch: its document, its place there, how
+    many suffixes start in it, and its words.
+    """
+    fresh = (np.diff(first) != 1) | (np.diff(place) != 1) | (key[1:] != key[:-1])
+    begin = np.flatnonzero(np.append(True, fresh))
+    counts = np.diff(np.append(begin, len(first)))
+    group = (key[begin] % np.uint64(groups)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    begin, counts, group = begin[order], counts[order], group[order]
+    sent = words.take(pa.array(ranges(first[begin], counts + window - 1)))
+    _, offsets, data = sent.buffers()
+    offsets, data = np.frombuffer(offsets, np.int64)[: len(sent) + 1], np.frombuffer(data, np.uint8)
+    until = np.cumsum(counts + window - 1)
+    cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
+    zstd = pa.Codec("zstd")
+    rows = []
+    for a, b in zip(cuts, cuts[1:]):
+        edges = offsets[(until[a - 1] if a else 0) : until[b - 1] + 1]
+        text = zstd.compress(data[edges[0] : edges[-1]].tobytes(), asbytes=True)
+        lengths = zstd.compress(planes(np.diff(edges).astype(np.int32)), asbytes=True)
+        at = begin[a:b]
+        rows.append((int(group[a]), text, lengths, planes(counts[a:b].astype(np.int32)), planes(docs[at]), planes(place[at])))
+    kinds = [pa.int32(), *[pa.binary()] * 5]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], STRETCHES)
+
+
+def removed_windows(docs: DataFrame, window: int, groups: int, common: np.ndarray) -> DataFrame:
     """Windows that also start earlier, as packed ``docs`` and ``places`` by group of doc_id."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed() -> Iterator[pa.RecordBatch]:
-            prefixes, ids, place = suffixes.take()
-            if not len(ids):
-                return
-            codes = prefixes[window]
-            later = later_copies(codes, ids, place)
-            first = ~later
-            group = prefix_groups({n: x[first] for n, x in prefixes.items()}, common, groups)
-            yield grouped_rows(group, {"codes": codes[first], "docs": ids[first], "places": place[first]})
-            if later.any():
-                yield grouped_rows(ids[later] % groups, {"codes": np.zeros((later.sum(), 0), np.uint64), "docs": ids[later], "places": place[later]})
-
-        suffixes = Suffixes(window)
         for batch in batches:
             ids = batch.column(0).to_numpy()
-            for first, last, data, offsets in text_slices(batch.column(1)):
-                suffixes.add(ids[first:last], data, offsets)
-                if suffixes.words > BLOCK_WORDS:
-                    yield from packed()
-        if suffixes.parts:
-            yield from packed()
+            for a, b, data, offsets in text_slices(batch.column(1), BLOCK_BYTES):
+                starts, ends, before = word_bounds(data, offsets)
+                counts = np.diff(before)
+                suffixes = np.maximum(counts - window + 1, 0)
+                if not suffixes.any():
+                    continue
+                first, owner = ranges(before[:-1], suffixes), np.repeat(ids[a:b], suffixes)
+                place = ranges(np.zeros(b - a, np.int64), suffixes).astype(np.int32)
+                words = word_column(data[~WHITE[data]], ends - starts)
+                later = later_copies(words, first, owner, place, window)
+                new = ~later
+                key = least_prefixes(word_codes(data, starts, ends), window, common)[first[new]]
+                yield stretches(words, first[new], key, owner[new], place[new], window, groups)
+                if later.any():
+                    marks = grouped_rows(owner[later] % groups, {"docs": owner[later], "places": place[later]})
+                    none = pa.nulls(marks.num_rows, pa.binary())
+                    yield pa.RecordBatch.from_arrays([marks.column(0), none, none, none, *marks.columns[1:]], STRETCHES)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         removed: list[tuple[np.ndarray, np.ndarray]] = []
@@ -155,10 +207,12 @@ def removed_windows(docs: DataFrame, window: int, groups: int, common: dict[int,
 
         def subtree() -> None:
             if leaves:
-                codes, ids, place = map(np.concatenate, zip(*leaves))
-                later = later_copies(codes, ids, place)
-                removed.append((ids[later], place[later]))
+                data, lengths, counts, ids, place = map(np.concatenate, zip(*leaves))
                 leaves.clear()
+                size = counts + window - 1
+                first, ids, place = ranges(np.cumsum(size) - size, counts), np.repeat(ids, counts), ranges(place, counts).astype(np.int32)
+                later = later_copies(word_column(data, lengths), first, ids, place, window)
+                removed.append((ids[later], place[later]))
 
         def packed() -> Iterator[pa.RecordBatch]:
             if sum(len(ids) for ids, _ in removed):
@@ -169,24 +223,29 @@ def removed_windows(docs: DataFrame, window: int, groups: int, common: dict[int,
                 yield grouped_rows(ids % groups, {"docs": ids, "places": place})
             removed.clear()
 
+        zstd = pa.Codec("zstd")
         for batch in batches:
-            for group, codes, ids, place in zip(*(column.to_pylist() for column in batch.columns)):
+            for row in range(batch.num_rows):
+                group, text, lengths, counts, ids, place = (column[row].as_py() for column in batch.columns)
                 if group != current:
                     subtree()
                     current = group
                     if sum(len(x) for x, _ in removed) > BLOCK_REMOVED:
                         yield from packed()
                 ids, place = numbers(ids, np.int64), numbers(place, np.int32)
-                if codes:
-                    leaves.append((numbers(codes, np.uint64), ids, place))
-                else:
+                if text is None:
                     removed.append((ids, place))
+                    continue
+                counts = numbers(counts, np.int32).astype(np.int64)
+                n_words = int(counts.sum()) + len(counts) * (window - 1)
+                lengths = numbers(zstd.decompress(lengths, 4 * n_words, asbytes=True), np.int32)
+                data = np.frombuffer(zstd.decompress(text, int(lengths.sum()), asbytes=True), np.uint8)
+                leaves.append((data, lengths, counts, ids, place))
         subtree()
         yield from packed()
 
-    suffix_groups = docs.mapInArrow(split, "group int, codes binary, docs binary, places binary")
-    suffix_groups = suffix_groups.repartition("group").sortWithinPartitions("group")
-    return suffix_groups.mapInArrow(compare, "group int, docs binary, places binary")
+    sent = docs.mapInArrow(split, "group int, text binary, lengths binary, counts binary, docs binary, places binary")
+    return sent.repartition("group").sortWithinPartitions("group").mapInArrow(compare, "group int, docs binary, places binary")
 
 
 def cut(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray, bounds: tuple[np.ndarray, ...], layout: bool) -> pa.Array:
@@ -217,7 +276,9 @@ def cut(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray, bounds: tuple[n
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(lengths.astype(np.int64)), pa.py_buffer(data[kept])).cast(pa.string())
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW, layout: bool = True, keep: tuple[str, ...] = (), group_suffixes: int = GROUP_SUFFIXES
+) -> DataFrame:
     """Cut every word covered by a window of ``window`` words that also starts earlier.
 
     Earlier means in a document of smaller doc_id, or earlier in the same one; windows are
@@ -226,9 +287,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, layout: bool = True, k
     by one space. There is one row per input row. A null text has no words. Rows without a
     doc_id neither lose words nor make others lose any. Rows that share a doc_id count as
     one document, so exact repeats of a row stay alike. Other columns are ignored.
+    ``group_suffixes`` is about how many suffixes one task compares at once.
     """
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    groups, common = plan_groups(texts, window)
+    groups, common = plan_groups(texts, window, group_suffixes)
     removed = removed_windows(texts, window, groups, common)
     rows = docs.select(
         F.coalesce(F.pmod(F.col("doc_id").cast("long"), F.lit(groups)), F.lit(0)).cast("int").alias("_group"),

@@ -5,8 +5,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
+from caskworks.llm import repeats
 from caskworks.llm.components import components
 from caskworks.llm.decontaminate import find_leaks, without_leaks
 from caskworks.llm.repeats import cut_repeats, remove_repeats
@@ -90,6 +92,29 @@ def test_repeated_passages_are_cut(spark):
     assert all(found[i].n_words - found[i].n_removed == len(WORD.findall(found[i].kept_text)) for i in found)
 
 
+@pytest.mark.parametrize("window, group_suffixes", [(1, 1 << 19), (3, 40), (8, 1), (20, 300)])
+def test_repeats_in_random_texts(spark, window, group_suffixes):
+    pick = random.Random(window)
+    passages = [pick.choices("abcd", k=pick.randint(1, 60)) for _ in range(12)]
+    texts = [" ".join(sum(pick.choices(passages, k=pick.randint(0, 5)), pick.choices(["a", "é", "bb"], k=n % 9))) for n in range(150)]
+    found = remove_repeats(documents(spark, texts), window, layout=False, group_suffixes=group_suffixes).collect()
+    assert [row.kept_text for row in sorted(found, key=lambda row: row.doc_id)] == without(texts, window)
+
+
+def test_words_decide_where_codes_agree(monkeypatch):
+    pick = np.random.default_rng(3)
+    text = pick.integers(97, 99, 400).astype(np.uint8)
+    column = repeats.word_column(text, np.ones(400, np.int64))
+    start = np.arange(394)
+    docs, place = start // 100, (start % 100).astype(np.int32)
+    seen, expected = set(), []
+    for i in start:
+        expected.append(bytes(text[i : i + 7]) in seen)
+        seen.add(bytes(text[i : i + 7]))
+    monkeypatch.setattr(repeats, "run_codes", lambda codes, length: np.zeros(len(codes) - length + 1, np.uint64))
+    assert repeats.later_copies(column, start, docs, place, 7).tolist() == expected
+
+
 def test_cut_texts_keep_layout_and_columns(spark):
     shared = words(9, 25)
     docs = documents(spark, [(1, "a\n\n b  c"), (2, shared), (3, f"x\n{shared}\n y"), (None, shared), (2, shared)])
