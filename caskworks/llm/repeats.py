@@ -30,7 +30,7 @@ from caskworks.llm.words import WHITE, mix, run_codes, text_slices, word_bounds,
 
 WINDOW = 20
 #: Words of the prefixes that split the suffixes.
-PREFIX = 6
+PREFIX = 4
 #: Documents from which common prefixes are told: a hundredth of all, and about this many at least.
 SAMPLE_DOCS, SAMPLE_EVERY = 2000, 100
 #: Bytes of text whose suffixes a task compares and packs at once, and removals it packs at once.
@@ -164,7 +164,7 @@ def stretches(
     offsets, data = np.frombuffer(offsets, np.int64)[: len(sent) + 1], np.frombuffer(data, np.uint8)
     until = np.cumsum(counts + window - 1)
     cuts = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group))
-    zstd = pa.Codec("zstd")
+    zstd = pa.Codec("zstd", compression_level=3)
     rows = []
     for a, b in zip(cuts, cuts[1:]):
         edges = offsets[(until[a - 1] if a else 0) : until[b - 1] + 1]
