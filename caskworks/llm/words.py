@@ -74,10 +74,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit code of each word; equal words have equal codes wherever they stand."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power(INVERSE, len(data) + 1)[starts])
+    """A 64-bit code of each word; equal words have equal codes wherever they stand.
+
+    Some ``SLICE_BYTES`` of text are hashed at once, since each byte takes several numbers.
+    """
+    codes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(int(np.searchsorted(ends, begin + SLICE_BYTES, "right")), first + 1)
+        size = int(ends[last - 1] - begin)
+        sums = np.zeros(size + 1, np.uint64)
+        np.cumsum((data[begin : begin + size].astype(np.uint64) + np.uint64(1)) * _power(BASE, size), out=sums[1:])
+        low, high = starts[first:last] - begin, ends[first:last] - begin
+        codes[first:last] = (sums[high] - sums[low]) * _power(INVERSE, size + 1)[low]
+        first = last
+    return mix(codes)
 
 
 def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
