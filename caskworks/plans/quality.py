@@ -14,6 +14,7 @@ from caskworks.functions.aggregates import exact_sum, exact_weighted_sum, money_
 from caskworks.functions.casts import lenient_cast
 from caskworks.functions.measures import round_half_up
 from caskworks.functions.text import fold_name
+from caskworks.operators.repeated import group_repeated
 from caskworks.plans.summary import enrich_lines, typed_lines
 from caskworks.schema import CAST_TYPES, INPUT_COLUMNS, SUMMARY_KEYS
 
@@ -158,8 +159,7 @@ def summary_diff(lines: DataFrame, loaded: str = "loaded_at") -> DataFrame:
     row (``copies``), so raw and deduplicated totals come out of the same aggregation:
     raw sums weight each distinct row by its copies, deduplicated sums by one.
     """
-    content = [c for c in lines.columns if c != loaded]
-    distinct_rows = lines.groupBy(*content).agg(F.count(F.lit(1)).alias("copies"))
+    distinct_rows = group_repeated(lines, INPUT_COLUMNS, [loaded]).agg(F.count(F.lit(1)).alias("copies"))
     enriched = enrich_lines(typed_lines(distinct_rows, keep=("copies",)))
     totals = enriched.groupBy(*SUMMARY_KEYS).agg(
         exact_weighted_sum("sale_dollars", "copies").alias("_raw_sale"),
