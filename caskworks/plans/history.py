@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import exact_sum_or_zero, to_cents
 from caskworks.functions.text import fold_name
+from caskworks.operators.repeated import group_repeated
 
 DAY_MICROS = 24 * 60 * 60 * 1_000_000
 
@@ -38,8 +39,7 @@ def month_close_restatement(lines: DataFrame, close_days: int = 5) -> DataFrame:
     that were delivered again count once, from their first arrival; months that have not
     closed by the last load are left out.
     """
-    content = [name for name in lines.columns if name != "loaded_at"]
-    arrived = lines.groupBy(*content).agg(F.unix_micros(F.min("loaded_at")).alias("arrived"))
+    arrived = group_repeated(lines, ["sale_date", "sale_dollars"]).agg(F.unix_micros(F.min("loaded_at")).alias("arrived"))
     close = (F.unix_date(F.last_day("sale_date")) + close_days + 1).cast("long") * DAY_MICROS
     timed = arrived.select(F.trunc("sale_date", "month").alias("month"), close.alias("close"), "sale_dollars", "arrived")
     in_time = F.col("arrived") < F.col("close")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from caskworks.operators.repeated import group_repeated
-from caskworks.plans import assortment, quality
+from caskworks.plans import assortment, history, quality
 from caskworks.schema import INVOICE_LINE_SCHEMA
 
 
@@ -21,7 +21,7 @@ def test_rows_differ_in_columns_that_are_not_kept(spark):
     assert sorted((r.k or 0, r["count"]) for r in group_repeated(df, ["k"]).count().collect()) == [(0, 1), (1, 1), (1, 1), (1, 3)]
 
 
-@pytest.mark.parametrize("job", [assortment.return_credit_check, quality.summary_diff])
+@pytest.mark.parametrize("job", [assortment.return_credit_check, quality.summary_diff, history.month_close_restatement])
 def test_addresses_are_not_grouped(spark, capsys, job):
     # A made-up line.
     row = [None] * len(INVOICE_LINE_SCHEMA)
