@@ -47,12 +47,12 @@ def first_arrivals(lines: DataFrame, key: str = "invoice_and_item_number", loade
     """One full row per ``key``: the earliest loaded copy, plus ``copies``, its row count.
 
     The minimum of a struct led by the load time picks the earliest row (ties broken
-    by the remaining columns) in a partial-plus-final aggregate, so a key with many
-    copies is reduced map-side rather than collected.
+    by the remaining columns). Most keys have one row, so the rows are brought together
+    by key first: comparing them before that would sort the whole table twice.
     """
     others = [c for c in lines.columns if c not in (key, loaded)]
     earliest = F.min(F.struct(F.col(loaded), *[F.col(c) for c in others])).alias("_row")
-    grouped = lines.groupBy(key).agg(earliest, F.count(F.lit(1)).alias("copies"))
+    grouped = lines.repartition(key).groupBy(key).agg(earliest, F.count(F.lit(1)).alias("copies"))
     return grouped.select(key, *[F.col(f"_row.{c}").alias(c) for c in [loaded, *others]], "copies").select(
         *lines.columns, "copies"
     )

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from caskworks.operators.repeated import group_repeated
-from caskworks.plans import assortment, history, quality
+from caskworks.plans import assortment, history, quality, whole_jobs
 from caskworks.schema import INVOICE_LINE_SCHEMA
 
 
@@ -21,7 +21,15 @@ def test_rows_differ_in_columns_that_are_not_kept(spark):
     assert sorted((r.k or 0, r["count"]) for r in group_repeated(df, ["k"]).count().collect()) == [(0, 1), (1, 1), (1, 1), (1, 3)]
 
 
-@pytest.mark.parametrize("job", [assortment.return_credit_check, quality.summary_diff, history.month_close_restatement])
+def repaired(lines):
+    spark = lines.sparkSession
+    stores = spark.createDataFrame([], "store_number bigint, store_name string")
+    catalog = "item_number bigint, valid_from date, item_description string, category bigint, vendor_number bigint, bottle_volume_ml bigint, state_bottle_cost double, state_bottle_retail double"
+    groups = spark.createDataFrame([], "category bigint, category_name string")
+    return whole_jobs.repaired_lines(lines, stores, spark.createDataFrame([], catalog), groups, ["sale_dollars"])
+
+
+@pytest.mark.parametrize("job", [assortment.return_credit_check, quality.summary_diff, history.month_close_restatement, repaired])
 def test_addresses_are_not_grouped(spark, capsys, job):
     # A made-up line.
     row = [None] * len(INVOICE_LINE_SCHEMA)
@@ -29,3 +37,8 @@ def test_addresses_are_not_grouped(spark, capsys, job):
     lines = spark.createDataFrame([tuple(row)], INVOICE_LINE_SCHEMA)
     grouped = [line for line in plan(job(lines), capsys).splitlines() if "Aggregate(keys=" in line]
     assert grouped and not any("address#" in line.split("functions=")[0] for line in grouped)
+
+
+def test_lines_are_sorted_only_once_they_are_together(spark, capsys):
+    text = plan(quality.first_arrivals(spark.createDataFrame([], INVOICE_LINE_SCHEMA)), capsys)
+    assert text.count("Exchange") == 1 and "Sort" not in text.split("Exchange")[1]
