@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskworks.functions.aggregates import money_total, quantity_sum
 from caskworks.operators.ordering import sort_columns, top_k
+from caskworks.operators.repeated import group_repeated
 from caskworks.plans.catalog import price_versions
 from caskworks.plans.summary import load_table
+from caskworks.schema import INPUT_COLUMNS
 from caskworks.sources.tables import read_table
 
 #: For each analyst question: what it ranks, by which total, and whether the highest come first.
@@ -19,6 +23,22 @@ QUESTIONS = {
 }
 
 
+#: Columns of a line that its repair reads or changes.
+REPAIR_COLUMNS = (
+    "store_number",
+    "store_name",
+    "item_number",
+    "item_description",
+    "sale_date",
+    "category",
+    "category_name",
+    "vendor_number",
+    "bottle_volume_ml",
+    "state_bottle_cost",
+    "state_bottle_retail",
+)
+
+
 def answers(summary: DataFrame, k: int = 10) -> DataFrame:
     """The first ``k`` answers to each analyst question, from a stored summary."""
     found = None
@@ -53,15 +73,17 @@ def load_and_answer_questions(
     return answers(load_table(lines, summary_table, location=location, mode="overwrite"), k)
 
 
-def repaired_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame, groups: DataFrame) -> DataFrame:
+def repaired_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame, groups: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Lines without repeated deliveries, described by the directory and the catalog.
 
     The store gives the store's name; the version of the item in force on the day, or the
     first one before that, gives its description, vendor, size and category, and missing
     prices. The category gives its name. What no table knows stays as it was delivered.
+    Returns ``columns``, or all but the load time.
     """
-    content = [name for name in lines.columns if name != "loaded_at"]
-    once = lines.select(content).distinct()
+    content = list(columns or (name for name in lines.columns if name != "loaded_at"))
+    needed = list(dict.fromkeys([*content, *REPAIR_COLUMNS]))
+    once = group_repeated(lines, needed).count().select(needed)
 
     def named(table: DataFrame, prefix: str) -> DataFrame:
         return table.select(*(F.col(name).alias(f"{prefix}_{name}") for name in table.columns))
@@ -80,7 +102,7 @@ def repaired_lines(lines: DataFrame, stores: DataFrame, catalog: DataFrame, grou
         return F.when(F.col(found).isNotNull(), F.col(new).cast(kind)).otherwise(F.col(name)).alias(name)
 
     joined = once.join(store, F.col("store_number") == F.col("s_store_number"), "left").join(version, in_force, "left")
-    fixed = {name: F.col(name) for name in content}
+    fixed = {name: F.col(name) for name in needed}
     fixed["store_name"] = known("s_store_number", "store_name", "s_store_name")
     for name in ("item_description", "vendor_number", "bottle_volume_ml", "category"):
         fixed[name] = known("v_item_number", name, f"v_{name}")
@@ -95,4 +117,5 @@ def repaired_summary_load(
     lines: DataFrame, stores: DataFrame, catalog: DataFrame, groups: DataFrame, summary_table: str, *, location: str | None = None
 ) -> DataFrame:
     """Load the summary of the repaired lines into a table, replacing an earlier load."""
-    return load_table(repaired_lines(lines, stores, catalog, groups), summary_table, location=location, mode="overwrite")
+    repaired = repaired_lines(lines, stores, catalog, groups, INPUT_COLUMNS)
+    return load_table(repaired, summary_table, location=location, mode="overwrite")
