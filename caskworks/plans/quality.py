@@ -94,14 +94,14 @@ def validate_lines(lines: DataFrame, id_columns: tuple[str, ...] = ("invoice_and
 def split_lines(lines: DataFrame, clean: str, quarantine: str, location: str) -> DataFrame:
     """Write valid lines to table ``clean`` and the others to table ``quarantine``.
 
-    Both are written in one pass to a new folder ``location``. Returns all lines as stored,
-    with the columns of :func:`validate_lines`.
+    Both are written to a new folder ``location``, one after the other, so no task has to sort
+    its lines by table. Returns all lines as stored, with the columns of :func:`validate_lines`.
     """
     spark = lines.sparkSession
     checked = validate_lines(lines)
-    checked.write.partitionBy("is_valid").parquet(location)
     columns = checked.drop("is_valid").schema
-    for name, folder in ((clean, "is_valid=true"), (quarantine, "is_valid=false")):
+    for name, folder, wanted in ((clean, "is_valid=true", F.col("is_valid")), (quarantine, "is_valid=false", ~F.col("is_valid"))):
+        checked.where(wanted).drop("is_valid").write.parquet(f"{location}/{folder}")
         spark.catalog.createTable(name, path=f"{location}/{folder}", source="parquet", schema=columns)
     valid = spark.read.table(clean).withColumn("is_valid", F.lit(True))
     return valid.unionByName(spark.read.table(quarantine).withColumn("is_valid", F.lit(False)))

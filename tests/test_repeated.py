@@ -1,6 +1,7 @@
 """Repeated deliveries are found without moving whole lines, and whole lines are not sorted twice."""
 
 import datetime as dt
+import uuid
 
 import pytest
 
@@ -42,3 +43,12 @@ def test_addresses_are_not_grouped(spark, capsys, job):
 def test_lines_are_sorted_only_once_they_are_together(spark, capsys):
     text = plan(quality.first_arrivals(spark.createDataFrame([], INVOICE_LINE_SCHEMA)), capsys)
     assert text.count("Exchange") == 1 and "Sort" not in text.split("Exchange")[1]
+
+
+def test_both_tables_are_written_when_no_line_is_bad(spark):
+    run = uuid.uuid4().hex[:10]
+    location = f"{spark.conf.get('spark.checkpoint.dir')}/split-{run}"
+    lines = spark.createDataFrame([], INVOICE_LINE_SCHEMA)
+    assert quality.split_lines(lines, f"good_{run}", f"rejected_{run}", location).count() == 0
+    for folder in ("is_valid=true", "is_valid=false"):
+        assert spark.read.parquet(f"{location}/{folder}").columns == [*lines.columns, "bad_columns"]
