@@ -31,24 +31,31 @@ def item_vectors(lines: DataFrame) -> DataFrame:
 
 
 class Block:
-    """Unit vectors of some stores: flat arrays of store, item and value."""
+    """Unit vectors of some stores: flat arrays of item and value.
+
+    A block may hold millions of items, so its stores are gone through one by one instead of
+    with more arrays of that length.
+    """
 
     def __init__(self, rows: pa.Table) -> None:
         items, sales = rows.column("items").combine_chunks(), rows.column("sales").combine_chunks()
         self.stores = rows.column("store_number").to_numpy()
         self.starts = np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
-        self.store = np.repeat(np.arange(len(self.stores)), np.diff(self.starts))
-        self.items, value = items.flatten().to_numpy(), sales.flatten().to_numpy()
-        self.value = value / np.sqrt(np.bincount(self.store, value**2, len(self.stores)))[self.store]
+        self.items, self.value = items.flatten().to_numpy(), sales.flatten().to_numpy().copy()
+        for number in range(len(self.stores)):
+            value = self.value[self.row(number)]
+            value /= np.sqrt(np.sum(value**2))
 
     def split(self, common: np.ndarray) -> np.ndarray:
-        """A dense matrix of the common items; what remains becomes ``rare`` and its norms."""
-        place = np.minimum(np.searchsorted(common, self.items), len(common) - 1)
-        is_common = common[place] == self.items
-        dense = np.zeros((len(self.stores), len(common)))
-        dense[self.store[is_common], place[is_common]] = self.value[is_common]
-        self.rare = np.where(is_common, 0, self.value)
-        self.rest = np.sqrt(np.bincount(self.store, self.rare**2, len(self.stores)))
+        """Move the values of the common items to a dense matrix; ``rest`` has the norms of what stays."""
+        dense, self.rest = np.zeros((len(self.stores), len(common))), np.zeros(len(self.stores))
+        for number in range(len(self.stores)):
+            items, value = self.items[self.row(number)], self.value[self.row(number)]
+            place = np.minimum(np.searchsorted(common, items), len(common) - 1)
+            is_common = common[place] == items
+            dense[number, place[is_common]] = value[is_common]
+            value[is_common] = 0
+            self.rest[number] = np.sqrt(np.sum(value**2))
         return dense
 
     def row(self, number: int) -> slice:
@@ -57,9 +64,9 @@ class Block:
 
 def best_matches(left: Block, right: Block, k: int, common_items: int = COMMON_ITEMS) -> pa.Table:
     """The ``k`` stores of the right block most similar to each store of the left."""
-    items, place = np.unique(np.concatenate([left.items, right.items]), return_inverse=True)
-    weight = np.bincount(place, np.concatenate([left.value, right.value]) ** 2)
-    common = np.sort(items[np.argsort(-weight)[:common_items]])
+    weights = pa.concat_tables([pa.table({"item": block.items, "weight": block.value**2}) for block in (left, right)])
+    weights = weights.group_by("item").aggregate([("weight", "sum")]).sort_by([("weight_sum", "descending"), ("item", "ascending")])
+    common = np.sort(weights.column("item")[:common_items].to_numpy())
     similar = left.split(common) @ right.split(common).T
     itself = left.stores[:, None] == right.stores[None, :]
     # How far rare items can move each product, and the k-th best product that is certain.
@@ -70,7 +77,7 @@ def best_matches(left: Block, right: Block, k: int, common_items: int = COMMON_I
     for a, b in zip(*np.nonzero(open_pairs)):
         mine, other = left.row(a), right.row(b)
         _, i, j = np.intersect1d(left.items[mine], right.items[other], assume_unique=True, return_indices=True)
-        similar[a, b] += left.rare[mine][i] @ right.rare[other][j]
+        similar[a, b] += left.value[mine][i] @ right.value[other][j]
     similar = np.where(itself | ((slack > 0) & ~open_pairs), -1, np.minimum(np.round(similar, DECIMALS), 1.0))
     best = np.lexsort((np.broadcast_to(right.stores, similar.shape), -similar), axis=1)[:, :k]
     a, b = np.repeat(np.arange(len(left.stores)), best.shape[1]), best.ravel()
