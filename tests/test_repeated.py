@@ -40,6 +40,11 @@ def test_addresses_are_not_grouped(spark, capsys, job):
     assert grouped and not any("address#" in line.split("functions=")[0] for line in grouped)
 
 
+def test_returns_are_matched_in_one_pass_over_the_lines(spark, capsys):
+    text = plan(assortment.return_credit_check(spark.createDataFrame([], INVOICE_LINE_SCHEMA)), capsys)
+    assert "Join" not in text and text.count("Scan") == 1 and text.count("Exchange") == 2
+
+
 def test_lines_are_sorted_only_once_they_are_together(spark, capsys):
     text = plan(quality.first_arrivals(spark.createDataFrame([], INVOICE_LINE_SCHEMA)), capsys)
     assert text.count("Exchange") == 1 and "Sort" not in text.split("Exchange")[1]

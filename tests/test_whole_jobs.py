@@ -116,6 +116,23 @@ def test_returns_take_back_the_oldest_bottles(spark):
         assert found[number] == pytest.approx(values)
 
 
+def test_returns_with_missing_values_or_repeated_numbers(spark):
+    day = D("2021-01-02")
+    # Made-up lines: a store and an item are missing, a return has no date, and two purchases have one number.
+    moves = [
+        ("1", None, 5, day, 6, 12.0), ("2", None, 5, day, -2, -4.0), ("3", 1, None, day, 3, 3.0), ("4", 1, None, day, -1, -1.0),
+        ("5", 2, 5, None, -4, -8.0), ("6", 2, 5, day, 2, 2.0), ("6", 2, 5, day, 3, 9.0), (None, 2, 5, day, -4, -16.0), ("7", 2, 5, day, -4, -4.0), ("8", 2, 5, day, -1, -1.0),
+        ("9", 3, 5, day, 2, 0.0), ("10", 3, 5, day, -2, -1.0),
+    ]
+    schema = "invoice_and_item_number string, store_number bigint, item_number bigint, sale_date date, bottles_sold bigint, sale_dollars double"
+    lines = spark.createDataFrame(moves, schema).withColumn("loaded_at", F.lit(1))
+    assert {row[0]: row[4:] for row in assortment.return_credit_check(lines).collect()} == {
+        "2": (2, 2, None, 4.0, None), "4": (1, 1, None, 1.0, None), "5": (4, 0, None, None, None),
+        None: (4, 4, 8.0, 16.0, 2.0), "7": (4, 1, 3.0, 1.0, 1 / 3), "8": (1, 0, None, None, None), "10": (2, 2, 0.0, 1.0, None),
+    }
+    assert assortment.return_credit_check(lines.limit(0)).isEmpty()
+
+
 def test_command_line_runs_on_a_named_table(spark, capsys):
     spark.createDataFrame([line(i, name=f"s{i}") for i in range(30)], LINE).createOrReplaceTempView("lines_for_command_line")
     name, location = new_table(spark, "command_line")
